@@ -44,6 +44,7 @@ class PeriodTable:
 
     def __init__(self, spark: SparkSession, database: str, name: str, schema: StructType,
                  period_col: str = "etl_time", location: str | None = None):
+        self.columns = schema.fieldNames()
         if schema.fields[-1].name != period_col:
             fields = [f for f in schema.fields if f.name != period_col] + [schema[period_col]]
             schema = StructType(fields)
@@ -69,7 +70,8 @@ class PeriodTable:
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.qualified)
+        """The table in its declared column order (the partition column is stored last)."""
+        return self.spark.table(self.qualified).select(*self.columns)
 
     def scan_period(self, period: str) -> DataFrame:
         """One period's rows; the filter prunes every other partition."""
@@ -87,7 +89,7 @@ class PeriodTable:
         """
         period = _check_label(period)
         data = self._aligned(df, with_period=False)
-        self.spark.sql(
+        data.sparkSession.sql(
             f"INSERT OVERWRITE TABLE {self.qualified} "
             f"PARTITION ({_quote(self.period_col)} = '{period}') SELECT * FROM {{data}}",
             data=data)
@@ -99,21 +101,21 @@ class PeriodTable:
         so periods known to have no rows are emptied explicitly.
         """
         data = self._aligned(df, with_period=True)
+        session = data.sparkSession
         key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
+        before = session.conf.get(key)
+        session.conf.set(key, "dynamic")
         try:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.qualified} SELECT * FROM {{data}}",
-                           data=data)
+            session.sql(f"INSERT OVERWRITE TABLE {self.qualified} SELECT * FROM {{data}}", data=data)
         finally:
-            self.spark.conf.set(key, before)
+            session.conf.set(key, before)
         for period in empty_periods:
             self.overwrite_period(data.limit(0), period)
 
     def append(self, df: DataFrame) -> None:
         """Append rows to their partitions (a true append, duplicates kept)."""
         data = self._aligned(df, with_period=True)
-        self.spark.sql(f"INSERT INTO {self.qualified} SELECT * FROM {{data}}", data=data)
+        data.sparkSession.sql(f"INSERT INTO {self.qualified} SELECT * FROM {{data}}", data=data)
 
     def periods(self) -> list[str]:
         """Partition values present in the catalog (table metadata, not data)."""
