@@ -43,6 +43,12 @@ def sf_medium() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with every table of ``data_dir`` registered as a view of its name."""
     con = duckdb.connect()

@@ -64,7 +64,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("scale", ["sf_small", "sf_medium"])
+@pytest.mark.parametrize("scale", ["sf_small", "odd_tables", "sf_medium"])
 def test_job_matches_sql(spark, request, scale, job, sql):
     data_dir = request.getfixturevalue(scale)
     got = job(spark, data_dir).toPandas()
