@@ -22,6 +22,7 @@ NULL_TOKEN = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _INT_PATTERN = r"^-?[0-9]+$"
 _TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TS_FRACTION_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -37,13 +38,19 @@ def raw_field(fields: Column, i: int, null_token: str = NULL_TOKEN) -> Column:
     return F.when(v == F.lit(null_token), F.lit(None).cast("string")).otherwise(v)
 
 
-def typed_field(text: Column, dtype) -> Column:
-    """Convert one text field exactly; anything that does not parse gives NULL."""
+def typed_field(text: Column, dtype, fraction: bool = False) -> Column:
+    """Convert one text field exactly; anything that does not parse gives NULL.
+
+    Timestamps are ``yyyy-MM-dd HH:mm:ss`` and must be real dates; with
+    ``fraction`` up to six fractional digits may follow (as the export writes).
+    """
     if isinstance(dtype, StringType):
         return text
     if isinstance(dtype, (LongType, IntegerType, ShortType)):
         return F.when(text.rlike(_INT_PATTERN), text.try_cast(dtype))
     if isinstance(dtype, (TimestampNTZType, TimestampType)):
+        if fraction:
+            return F.when(text.rlike(_TS_FRACTION_PATTERN), text.try_cast(dtype))
         ts = F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
         return F.when(text.rlike(_TS_PATTERN), ts.cast(dtype))
     if isinstance(dtype, DateType):
@@ -52,11 +59,11 @@ def typed_field(text: Column, dtype) -> Column:
 
 
 def parse_fields(df: DataFrame, line_col: str, schema: StructType, keep: list[str] = (),
-                 sep: str = FIELD_SEP, null_token: str = NULL_TOKEN) -> DataFrame:
+                 sep: str = FIELD_SEP, null_token: str = NULL_TOKEN, fraction: bool = False) -> DataFrame:
     """Typed columns from a column of delimited lines, bound by position."""
     fields = split_fields(line_col, sep)
     tmp = df.withColumn("__fields", fields)
-    cols = [typed_field(raw_field(F.col("__fields"), i, null_token), f.dataType).alias(f.name)
+    cols = [typed_field(raw_field(F.col("__fields"), i, null_token), f.dataType, fraction).alias(f.name)
             for i, f in enumerate(schema.fields)]
     return tmp.select(*cols, *keep)
 
