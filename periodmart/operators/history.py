@@ -32,22 +32,6 @@ def scd2_rewind(history: DataFrame, period, beg: str = BEG, end: str = END) -> D
     return update_where(kept, F.col(end) >= p, {end: open_end_date()})
 
 
-class DuplicateKeyError(ValueError):
-    """A history snapshot holds a key twice or a NULL key."""
-
-
-def check_unique_keys(snapshot: DataFrame, keys: Sequence[str]) -> None:
-    """Fail when a snapshot key is NULL or occurs twice (one small aggregate job)."""
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    bad = (snapshot.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                       F.max(null_key.cast("int")).alias("null_key"))
-           .where((F.col("n") > 1) | (F.col("null_key") == 1)).limit(5).collect())
-    if bad:
-        raise DuplicateKeyError(f"snapshot keys must be unique and non-NULL: {bad}")
-
-
 def scd2_apply(history: DataFrame, snapshot: DataFrame, keys: Sequence[str],
                tracked: Sequence[str], period, beg: str = BEG, end: str = END,
                check: bool = True) -> DataFrame:
@@ -57,32 +41,47 @@ def scd2_apply(history: DataFrame, snapshot: DataFrame, keys: Sequence[str],
     from the snapshot, or whose tracked values differ from it (NULL equals NULL),
     ends on ``period``; each snapshot row without an equal open version opens a
     version ``[period, 9999-12-31)``. Other rows are unchanged.
+
+    Plan: the open versions and the snapshot rows are unioned and windowed by key,
+    one shuffle. The window hands each open version its key's snapshot values, so
+    it knows whether to stay open, and tells the snapshot row whether an equal
+    open version exists. Closed versions pass through without a shuffle. With
+    ``check``, a NULL or repeated snapshot key fails the job while it runs
+    (``raise_error``), before anything is written.
     """
     keys, tracked = list(keys), list(tracked)
-    if check:
-        check_unique_keys(snapshot, keys)
+    cols = list(history.columns)
     p = _date(period)
     rewound = scd2_rewind(history, period, beg, end)
-    is_open = F.col(end) == open_end_date()
-    closed = rewound.where(~F.coalesce(is_open, F.lit(False)))
-    open_ = rewound.where(is_open)
-
-    snap = snapshot.select(*[F.col(k).alias(f"__s_{k}") for k in keys],
-                           *[F.col(c).alias(f"__s_{c}") for c in tracked],
-                           F.lit(True).alias("__s_present"))
-    on = [open_[k] == snap[f"__s_{k}"] for k in keys]
-    joined = open_.join(snap, on, "left")
-    same = F.col("__s_present").isNotNull()
+    is_open = F.coalesce(F.col(end) == open_end_date(), F.lit(False))
+    closed = rewound.where(~is_open)
+    open_ = rewound.where(is_open).select(*cols, F.lit(False).alias("__snap"))
+    snap = (snapshot.select(*keys, *tracked)
+            .withColumn(beg, p).withColumn(end, open_end_date())
+            .select(*cols, F.lit(True).alias("__snap")))
+
+    w = Window.partitionBy(*keys)
+    marked = open_.unionByName(snap).select(
+        "*",
+        F.sum(F.col("__snap").cast("int")).over(w).alias("__n_snap"),
+        F.max(F.when(F.col("__snap"), F.struct(*tracked))).over(w).alias("__sv"))
+    same = ~F.col("__snap") & (F.col("__n_snap") == 1)
     for c in tracked:
-        same = same & F.col(c).eqNullSafe(F.col(f"__s_{c}"))
-    open_out = joined.withColumn(end, F.when(same, F.col(end)).otherwise(p)).select(*history.columns)
-
-    equal = [snapshot[k] == open_[k] for k in keys] + [snapshot[c].eqNullSafe(open_[c]) for c in tracked]
-    fresh = (snapshot.join(open_.select(*keys, *tracked), equal, "left_anti")
-             .select(*keys, *tracked)
-             .withColumn(beg, p).withColumn(end, open_end_date())
-             .select(*history.columns))
-    return closed.unionByName(open_out).unionByName(fresh)
+        same = same & F.col(c).eqNullSafe(F.col("__sv")[c])
+    marked = marked.withColumn("__same", same).withColumn(
+        "__any_same", F.max(F.col("__same").cast("int")).over(w))
+
+    keep = (~F.col("__snap")) | (F.col("__any_same") == 0)
+    if check:
+        null_key = F.lit(False)
+        for k in keys:
+            null_key = null_key | F.col(k).isNull()
+        bad = F.col("__snap") & (null_key | (F.col("__n_snap") > 1))
+        keep = F.when(bad, F.raise_error(F.lit("snapshot keys must be unique and non-NULL"))).otherwise(keep)
+    updated = (marked.where(keep)
+               .withColumn(end, F.when(F.col("__snap") | F.col("__same"), F.col(end)).otherwise(p))
+               .select(*cols))
+    return closed.unionByName(updated)
 
 
 def history_as_of(history: DataFrame, day, beg: str = BEG, end: str = END) -> DataFrame:

@@ -11,8 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from periodmart.operators.history import (DuplicateKeyError, daily_open_counts, interval_problems,
-                                          scd2_apply, scd2_rewind)
+from periodmart.operators.history import daily_open_counts, interval_problems, scd2_apply, scd2_rewind
 from periodmart.plans.history_jobs import (apply_day, business_history_replay_job, history_table,
                                            replay_history)
 from periodmart.session import new_work_dir, read_table
@@ -58,7 +57,7 @@ def test_apply_rejects_duplicate_or_null_keys(spark):
     hist = spark.createDataFrame([], HIST)
     for rows in ([("k", "1"), ("k", "2")], [(None, "1")]):
         snap = spark.createDataFrame(rows, "buid string, v string")
-        with pytest.raises(DuplicateKeyError):
+        with pytest.raises(Exception, match="unique and non-NULL"):
             scd2_apply(hist, snap, ["buid"], ["v"], D("2019-03-13")).collect()
 
 
