@@ -70,7 +70,11 @@ class PeriodTable:
         return self
 
     def read(self) -> DataFrame:
-        """The table in its declared column order (the partition column is stored last)."""
+        """The table in its declared column order (the partition column is stored last).
+
+        The cached file listing is refreshed first: loads may have run in another
+        session (a stream's micro-batches run in a cloned one)."""
+        self.spark.catalog.refreshTable(self.qualified)
         return self.spark.table(self.qualified).select(*self.columns)
 
     def scan_period(self, period: str) -> DataFrame:

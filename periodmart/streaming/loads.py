@@ -26,7 +26,7 @@ from periodmart.operators.loads import keyed_fold, stamp_delta
 from periodmart.operators.mart import daily_order_stats
 from periodmart.sources.landing import (CHECK_SUFFIX, DATA_SUFFIX, parse_feed_lines, period_of_file,
                                         read_landing_text)
-from periodmart.sources.schemas import DELETE_FLAG, LANDING_FILES
+from periodmart.sources.schemas import DELETE_FLAG, LANDING_FILES, detail_schema
 from periodmart.sources.storage import PeriodTable, SnapshotTable
 
 
@@ -57,8 +57,9 @@ def stream_append(spark: SparkSession, source_dir: str, schema: StructType, dest
 
 
 def read_appended(spark: SparkSession, dest_dir: str, schema: StructType) -> DataFrame:
-    """The keyless table written by :func:`stream_append`, in declared column order."""
-    df = spark.read.parquet(dest_dir)
+    """The keyless table written by :func:`stream_append`, in declared column order
+    and types (a period folder name is never re-inferred as a number)."""
+    df = spark.read.schema(detail_schema(schema)).parquet(dest_dir)
     return df.select(*schema.fieldNames(), DELETE_FLAG)
 
 
@@ -76,8 +77,11 @@ def stream_upsert(spark: SparkSession, source_dir: str, schema: StructType, tabl
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         label = _batch_label(batch_id)
-        current = table.read_or_empty(before=label)
-        table.write(keyed_fold(current, stamp_delta(batch), list(keys), period_col), label)
+        arriving = stamp_delta(batch)
+        current = table.read(before=label)
+        if current is None:
+            current = arriving.limit(0)
+        table.write(keyed_fold(current, arriving, list(keys), period_col), label)
 
     writer = _source(spark, source_dir, schema, max_files_per_trigger).writeStream.foreachBatch(fold)
     return _run(writer, checkpoint, trigger, wait)
