@@ -102,11 +102,13 @@ def last_activity(*cols) -> Column:
     return F.greatest(*[_col(c) for c in cols])
 
 
-def epoch_seconds(c, default: str = MISSING_TIME_FLOOR) -> Column:
-    """Whole epoch seconds of a timestamp; a NULL counts as the floor time."""
-    ts = _col(c).cast("timestamp")
-    return F.coalesce(F.unix_timestamp(ts),
-                      F.unix_timestamp(F.lit(default).cast("timestamp")))
+def whole_seconds(c, default: str = MISSING_TIME_FLOOR) -> Column:
+    """A timestamp without time zone truncated to whole seconds; a NULL counts as
+    the floor time. Built from its fields, so the session time zone plays no part."""
+    ts = _col(c)
+    truncated = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts),
+                                     F.hour(ts), F.minute(ts), F.second(ts))
+    return F.coalesce(truncated, F.lit(default).cast("timestamp_ntz"))
 
 
 def open_end_date() -> Column:

@@ -11,11 +11,18 @@ from periodmart.sources.storage import PeriodTable
 
 def daily_order_stats(orders: DataFrame, period_col: str = "etl_time") -> DataFrame:
     """Per period and area code (NULL and '' are groups of their own): order rows,
-    repeats included, and distinct business ids other than NULL and ''."""
-    buid = F.when(ne_value("buid", ""), F.col("buid"))
-    return (orders.groupBy(F.col(period_col).alias("stat_time"), "area_code")
-            .agg(F.count(F.lit(1)).alias("order_rows"),
-                 F.count_distinct(buid).alias("business_count"))
+    repeats included, and distinct business ids other than NULL and ''.
+
+    Two aggregations: rows per (period, area, business) first, partially on the
+    map side, then per (period, area). A busy area costs one row per business in
+    the second shuffle, and no row is duplicated for the distinct count.
+    """
+    buid = F.when(ne_value("buid", ""), F.col("buid")).alias("__buid")
+    per_business = (orders.groupBy(F.col(period_col).alias("stat_time"), "area_code", buid)
+                    .agg(F.count(F.lit(1)).alias("__rows")))
+    return (per_business.groupBy("stat_time", "area_code")
+            .agg(F.sum("__rows").cast("bigint").alias("order_rows"),
+                 F.count("__buid").alias("business_count"))
             .select("stat_time", "area_code", "order_rows", "business_count"))
 
 

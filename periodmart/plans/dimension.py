@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodmart.functions.scalars import (TIME_COLUMNS, category_letter, epoch_seconds, ne_value,
+from periodmart.functions.scalars import (TIME_COLUMNS, category_letter, ne_value, whole_seconds,
                                           open_end_date, package_label, pad_item_code, partner_code,
                                           resolve_price, typed_null, version_flag, with_default,
                                           DEFAULT_INDUSTRY_NAME, DEFAULT_INDUSTRY_TYPE)
@@ -61,7 +61,7 @@ def current_orders(orders: DataFrame, order_his: DataFrame) -> DataFrame:
 def latest_completed(orders: DataFrame) -> DataFrame:
     """Each business's top orders by completion time in whole seconds (missing
     time = the floor time), then id; ties kept."""
-    return latest_per_key(orders, "buid", [epoch_seconds("complete_time"), F.col("id")])
+    return latest_per_key(orders, "buid", [whole_seconds("complete_time"), F.col("id")])
 
 
 def latest_industry(industry: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from periodmart.functions.scalars import clean_export_field
 
 FIELD_SEP = "\x01"
 NULL_TOKEN = "\\N"
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _INT_PATTERN = r"^-?[0-9]+$"
 _TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _TS_FRACTION_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
@@ -49,10 +48,9 @@ def typed_field(text: Column, dtype, fraction: bool = False) -> Column:
     if isinstance(dtype, (LongType, IntegerType, ShortType)):
         return F.when(text.rlike(_INT_PATTERN), text.try_cast(dtype))
     if isinstance(dtype, (TimestampNTZType, TimestampType)):
-        if fraction:
-            return F.when(text.rlike(_TS_FRACTION_PATTERN), text.try_cast(dtype))
-        ts = F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
-        return F.when(text.rlike(_TS_PATTERN), ts.cast(dtype))
+        # The pattern fixes the layout; the cast rejects impossible dates and times
+        # and, for timestamps without time zone, never consults the session zone.
+        return F.when(text.rlike(_TS_FRACTION_PATTERN if fraction else _TS_PATTERN), text.try_cast(dtype))
     if isinstance(dtype, DateType):
         return F.when(text.rlike(_DATE_PATTERN), F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))))
     return text.try_cast(dtype)

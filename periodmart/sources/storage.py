@@ -86,6 +86,12 @@ class PeriodTable:
                 if with_period or f.name != self.period_col]
         return df.select(*cols)
 
+    def _rebalanced(self, df: DataFrame) -> DataFrame:
+        """Group rows by period before a multi-partition write, so each task writes
+        few partitions (few files). Adaptive execution splits a period holding a
+        large share of the rows into several tasks and merges small ones."""
+        return df.hint("rebalance", self.period_col)
+
     def overwrite_period(self, df: DataFrame, period: str) -> None:
         """Replace one partition with ``df`` (its period column is ignored).
 
@@ -104,7 +110,7 @@ class PeriodTable:
         Dynamic partition overwrite only touches partitions present in the data,
         so periods known to have no rows are emptied explicitly.
         """
-        data = self._aligned(df, with_period=True)
+        data = self._rebalanced(self._aligned(df, with_period=True))
         session = data.sparkSession
         key = "spark.sql.sources.partitionOverwriteMode"
         before = session.conf.get(key)
@@ -118,7 +124,7 @@ class PeriodTable:
 
     def append(self, df: DataFrame) -> None:
         """Append rows to their partitions (a true append, duplicates kept)."""
-        data = self._aligned(df, with_period=True)
+        data = self._rebalanced(self._aligned(df, with_period=True))
         data.sparkSession.sql(f"INSERT INTO {self.qualified} SELECT * FROM {{data}}", data=data)
 
     def periods(self) -> list[str]:

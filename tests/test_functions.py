@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from periodmart.functions.periods import month_label, shift_period
-from periodmart.functions.scalars import (category_letter, clean_export_field, epoch_seconds,
+from periodmart.functions.scalars import (category_letter, clean_export_field, whole_seconds,
                                           last_activity, package_label, pad_item_code, partner_code,
                                           resolve_price, version_flag)
 
@@ -59,11 +59,16 @@ def test_last_activity_skips_nulls(spark):
     assert str(out[0]) == "2019-01-01 10:00:00.500000" and out[1] is None
 
 
-def test_epoch_seconds_truncates_and_floors(spark):
-    df = spark.sql("""select timestamp_ntz'2019-01-01 10:00:00.9' t union all
-                      select timestamp_ntz'2019-01-01 10:00:00.1' union all select null""")
-    a, b, c = _values(df, epoch_seconds("t"))
-    assert a == b and c == 1
+def test_whole_seconds_truncates_and_floors(spark):
+    df = spark.sql("""select timestamp_ntz'2019-03-10 02:30:00.9' t union all
+                      select timestamp_ntz'2019-03-10 02:30:00.1' union all select null""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")  # a zone with a DST gap here
+    try:
+        a, b, c = _values(df, whole_seconds("t"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert a == b and str(a) == "2019-03-10 02:30:00" and str(c) == "1970-01-01 00:00:01"
 
 
 def test_period_arithmetic(spark):
