@@ -18,10 +18,11 @@ from periodmart.plans.history_jobs import KEY
 from periodmart.plans.warehouse import (Warehouse, append_period, backfill_periods, bootstrap_keyed,
                                         keyed_load, load_landing, replay_keyed, run_sql)
 from periodmart.session import new_work_dir, read_table
-from periodmart.sources.delimited import export_lines, write_lines
-from periodmart.sources.landing import malformed_lines, ready_content, ready_data_files, split_lines
+from periodmart.sources.delimited import bad_fields, export_lines, raw_field, split_fields, typed_field, write_lines
+from periodmart.sources.landing import (folder_of, malformed_lines, period_of_file, ready_content,
+                                        ready_data_files, split_lines)
 from periodmart.sources.schemas import (BIZ_DIM_HIST, BIZ_ORDER, BIZ_ORDER_DWD, BIZ_ORDER_HIS_DWD,
-                                        BUSINESS_DIMENSION, HISTORY_TRACKED, PARTNER_ODS, STAT_MART,
+                                        BUSINESS_DIMENSION, HISTORY_TRACKED, PARTNER_FEED, PARTNER_ODS, STAT_MART,
                                         detail_schema)
 
 FIRST_PERIOD, LAST_PERIOD = "20190301", "20190331"
@@ -42,6 +43,27 @@ def landing_line_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return malformed_lines(split_lines(ready_content(listing)))
 
 
+def landing_load_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the partner feed per sender folder and period: ready data files
+    and their bytes, their lines, the malformed lines among them, and the lines
+    that would load without an order id. Line counts come from one pass of row
+    expressions over the lines; ready files without lines count with 0 lines."""
+    listing = read_table(spark, data_dir, "landing_files")
+    files = ready_data_files(listing).groupBy("folder", "etl_time").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("data_length").alias("data_bytes"))
+    fields = split_fields("line")
+    malformed = (F.size(fields) != len(PARTNER_FEED.fields)) | bad_fields(fields, PARTNER_FEED)
+    no_id = typed_field(raw_field(fields, 0), PARTNER_FEED["id"].dataType).isNull()
+    lines = split_lines(ready_content(listing)).groupBy(
+        folder_of("path").alias("folder"), period_of_file("path").alias("etl_time")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(malformed).alias("malformed_lines"),
+        F.count_if(no_id).alias("lines_without_id"))
+    out = files.join(lines, ["folder", "etl_time"], "left")
+    return out.select("folder", "etl_time", "files", "data_bytes",
+                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                        for c in ("lines", "malformed_lines", "lines_without_id")])
+
+
 def landing_file_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every ready landed file into the raw partner-order table (one
     partition per ready period) and return the loaded table."""
@@ -245,3 +267,47 @@ typed as (select
   from raw)
 select * from typed
 """
+LANDING_LOAD_SUMMARY_SQL = r"""
+with files as (
+  select d.path, d.length, d.content from landing_files d
+  join landing_files c on c.path = substr(d.path, 1, length(d.path) - 4) || '.chk' where d.path like '%.dat'),
+f as (select regexp_extract(path, '^(.*)/[^/]*$', 1) folder,
+    substr(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '_([^_]*)$', 1), 1, 8) etl_time, path, length, content from files),
+pieces as (select folder, etl_time, string_split(decode(content), chr(10)) arr from f),
+lines as (select folder, etl_time, unnest(arr) line, generate_subscripts(arr, 1) i, len(arr) n from pieces),
+kept as (select folder, etl_time, string_split(line, chr(1)) x from lines where not (i = n and line = '')),
+flags as (select folder, etl_time,
+  len(x) <> 14
+  or (x[1] <> '\N' and not regexp_full_match(x[1], '-?[0-9]+')) or (x[4] <> '\N' and not regexp_full_match(x[4], '-?[0-9]+'))
+  or (x[7] <> '\N' and not regexp_full_match(x[7], '-?[0-9]+')) or (x[13] <> '\N' and not regexp_full_match(x[13], '-?[0-9]+'))
+  or (x[10] <> '\N' and (not regexp_full_match(x[10], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') or try_strptime(x[10], '%Y-%m-%d %H:%M:%S') is null))
+  or (x[11] <> '\N' and (not regexp_full_match(x[11], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') or try_strptime(x[11], '%Y-%m-%d %H:%M:%S') is null))
+  or (x[12] <> '\N' and (not regexp_full_match(x[12], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') or try_strptime(x[12], '%Y-%m-%d %H:%M:%S') is null))
+  as bad,
+  x[1] = '\N' or not regexp_full_match(x[1], '-?[0-9]+') or try_cast(x[1] as bigint) is null as no_id
+  from kept),
+s as (select folder, etl_time, count(*) lines, count(*) filter (where coalesce(bad, false)) malformed_lines,
+  count(*) filter (where coalesce(no_id, true)) lines_without_id from flags group by folder, etl_time),
+fc as (select folder, etl_time, count(*) files, sum(length)::bigint data_bytes from f group by folder, etl_time)
+select fc.folder, fc.etl_time, fc.files, fc.data_bytes, coalesce(s.lines, 0) lines,
+  coalesce(s.malformed_lines, 0) malformed_lines, coalesce(s.lines_without_id, 0) lines_without_id
+from fc left join s on s.folder = fc.folder and s.etl_time = fc.etl_time
+"""
+LANDING_LINE_CHECK_SQL = r"""
+with files as (
+  select d.path, d.content from landing_files d
+  join landing_files c on c.path = substr(d.path, 1, length(d.path) - 4) || '.chk' where d.path like '%.dat'),
+pieces as (select path, string_split(decode(content), chr(10)) arr from files),
+lines as (select path, unnest(arr) line, generate_subscripts(arr, 1) i, len(arr) n from pieces),
+kept as (select path, i::bigint line_no, string_split(line, chr(1)) x from lines where not (i = n and line = '')),
+flags as (select path, line_no, len(x)::integer field_count,
+  case when len(x) <> 14 then 'field_count'
+  when (x[1] <> '\N' and not regexp_full_match(x[1], '-?[0-9]+')) or (x[4] <> '\N' and not regexp_full_match(x[4], '-?[0-9]+'))
+    or (x[7] <> '\N' and not regexp_full_match(x[7], '-?[0-9]+')) or (x[13] <> '\N' and not regexp_full_match(x[13], '-?[0-9]+'))
+    or (x[10] <> '\N' and (not regexp_full_match(x[10], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') or try_strptime(x[10], '%Y-%m-%d %H:%M:%S') is null))
+    or (x[11] <> '\N' and (not regexp_full_match(x[11], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') or try_strptime(x[11], '%Y-%m-%d %H:%M:%S') is null))
+    or (x[12] <> '\N' and (not regexp_full_match(x[12], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') or try_strptime(x[12], '%Y-%m-%d %H:%M:%S') is null))
+    then 'bad_value' end reason
+  from kept)
+select path, line_no, field_count, reason from flags where reason is not null
+"""

@@ -54,6 +54,8 @@ CASES = [
     (hj.history_interval_check_job, hj.HISTORY_INTERVAL_CHECK_SQL),
     (lj.landing_ready_periods_job, lj.LANDING_READY_PERIODS_SQL),
     (lj.landing_file_load_job, lj.LANDING_FILE_LOAD_SQL),
+    (lj.landing_load_summary_job, lj.LANDING_LOAD_SUMMARY_SQL),
+    (lj.landing_line_check_job, lj.LANDING_LINE_CHECK_SQL),
     (lj.order_dwd_upsert_job, lj.ORDER_DWD_UPSERT_SQL),
     (lj.order_dwd_replay_job, lj.KEYED_ORDERS_SQL),
     (lj.order_his_dwd_append_job, lj.ORDER_HIS_DWD_APPEND_SQL),
