@@ -161,9 +161,9 @@ def period_sql_run_job(spark: SparkSession, data_dir: str, period: str = "201903
 def run_period(spark: SparkSession, wh: Warehouse, data_dir: str, period: str) -> DataFrame:
     """One period's whole chain, in dependency order:
 
-    1. landed partner files -> raw partner table (ready periods only);
-    2. raw orders -> keyed order table (bootstrapped from earlier periods when the
-       table is new), and the deletion log period -> keyless detail table;
+    1. the period's ready landed partner files -> raw partner table;
+    2. raw orders -> keyed order table, and the deletion log period -> keyless
+       detail table (on a new warehouse both first take the earlier periods);
     3. the business dimension from the detail tables -> dimension staging;
     4. the dimension -> type-2 history for the period (one row per business:
        when ranking ties give a business several rows, the greatest tracked
@@ -176,7 +176,7 @@ def run_period(spark: SparkSession, wh: Warehouse, data_dir: str, period: str) -
     summary = []
 
     partner = wh.period_table("ods_partner_order", PARTNER_ODS)
-    loaded = load_landing(partner, read_table(spark, data_dir, "landing_files"))
+    loaded = load_landing(partner, read_table(spark, data_dir, "landing_files"), [period])
     summary.append(("landing_load", "ods_partner_order", partner.read().count()))
 
     orders_dwd = wh.snapshot_table("dwd", "biz_order", detail_schema(inputs.orders.schema))
@@ -186,7 +186,8 @@ def run_period(spark: SparkSession, wh: Warehouse, data_dir: str, period: str) -
     summary.append(("keyed_load", "dwd_biz_order", orders_dwd.read_path(keyed_path).count()))
 
     his_dwd = wh.period_table("dwd_biz_order_his", BIZ_ORDER_HIS_DWD)
-    backfill_periods(his_dwd, inputs.order_his.where(F.col("etl_time") < period))
+    if not any(p < period for p in his_dwd.periods()):
+        backfill_periods(his_dwd, inputs.order_his.where(F.col("etl_time") < period))
     append_period(his_dwd, inputs.order_his.where(F.col("etl_time") == period), period)
     summary.append(("keyless_load", "dwd_biz_order_his", his_dwd.scan_period(period).count()))
 

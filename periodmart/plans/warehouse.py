@@ -25,8 +25,8 @@ from pyspark.sql.types import StructType
 from periodmart.functions.periods import day_labels
 from periodmart.operators.loads import stamp_delta, upsert_by_key
 from periodmart.operators.relational import latest_delivery
-from periodmart.sources.landing import (parse_feed_lines, ready_content, ready_data_files,
-                                        split_lines)
+from periodmart.sources.landing import (parse_feed_lines, period_of_file, ready_content,
+                                        ready_data_files, split_lines)
 from periodmart.sources.storage import PeriodTable, SnapshotTable
 
 
@@ -90,13 +90,16 @@ def backfill_periods(table: PeriodTable, rows: DataFrame, stamp: bool = True) ->
     table.overwrite_periods(stamp_delta(rows) if stamp else rows)
 
 
-def load_landing(table: PeriodTable, listing: DataFrame) -> list[str]:
-    """Load every ready data file of a landing listing into a raw table.
+def load_landing(table: PeriodTable, listing: DataFrame, periods: Sequence[str] | None = None) -> list[str]:
+    """Load the ready data files of a landing listing into a raw table (all of
+    them, or those of ``periods``).
 
     The partition of each period with a ready file is replaced by the parsed lines
     of all its ready files; periods without a ready file keep their partition.
     Returns the loaded periods (one label per period, read from the listing).
     """
+    if periods is not None:
+        listing = listing.where(period_of_file("path").isin(*periods))
     ready = ready_data_files(listing)
     by_period = ready.groupBy("etl_time").agg(F.max("data_length").alias("bytes")).collect()
     periods = sorted(r["etl_time"] for r in by_period)
