@@ -163,22 +163,16 @@ class SnapshotTable:
         return p.getFileSystem(conf), p
 
     def snapshots(self) -> list[tuple[str, str]]:
-        """Complete snapshots as (label, path), oldest first."""
-        fs, root = self._fs(self.root)
-        if not fs.exists(root):
-            return []
+        """Complete snapshots as (label, path), oldest first: one glob for the
+        commit markers, however many snapshots the table has."""
+        fs, pattern = self._fs(f"{self.root}/*/_SUCCESS")
+        statuses = fs.globStatus(pattern)
         out = []
-        for status in fs.listStatus(root):
-            if not status.isDirectory():
-                continue
-            name = status.getPath().getName()
-            if "." not in name or name.startswith(("_", ".")):
-                continue
-            path = f"{self.root}/{name}"
-            marker_fs, marker = self._fs(f"{path}/_SUCCESS")
-            if marker_fs.exists(marker):
+        for status in statuses or []:
+            name = status.getPath().getParent().getName()
+            if "." in name and not name.startswith(("_", ".")):
                 label, token = name.rsplit(".", 1)
-                out.append((label, token, path))
+                out.append((label, token, f"{self.root}/{name}"))
         out.sort()
         return [(label, path) for label, _, path in out]
 
