@@ -6,5 +6,3 @@ record per business, its type-2 history can be rewound and replayed, and daily
 statistics are refreshed. Every step is a DataFrame transformation or a Spark
 read or write.
 """
-
-__all__ = ["session"]

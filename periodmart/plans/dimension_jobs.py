@@ -55,7 +55,7 @@ def dimension_duplicate_keys_job(spark: SparkSession, data_dir: str) -> DataFram
             .where(F.col("row_count") > 1))
 
 
-# Reference SQL (DuckDB dialect) for the dimension, over the raw tables as views.
+# Cross-check SQL (DuckDB dialect) for the dimension, over the raw tables as views.
 BUSINESS_DIMENSION_SQL = r"""
 with dwd as (
   select * from (select *, rank() over (partition by id order by etl_time desc) r from biz_order) where r = 1
@@ -122,6 +122,6 @@ select buid, sms_id, case when edition = 0 then 0 else 1 end version_type, area_
 from j
 """
 
-# Reference SQL for the duplicate-key report, built on the dimension SQL.
+# Cross-check SQL for the duplicate-key report, built on the dimension SQL.
 DIMENSION_DUPLICATE_KEYS_SQL = (
     "select buid, count(*) row_count from (" + BUSINESS_DIMENSION_SQL + ") d group by buid having count(*) > 1")

@@ -123,7 +123,7 @@ def history_interval_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_problems(read_table(spark, data_dir, "biz_dim_hist"))
 
 
-# Reference SQL (DuckDB dialect).
+# Cross-check SQL (DuckDB dialect).
 BUSINESS_HISTORY_REWIND_SQL = """
 select buid, city_name, industry_type, package_type, order_price, site_url, typt_hy_status, dw_beg_date,
   case when dw_end_date >= date '2019-03-13' then date '9999-12-31' else dw_end_date end dw_end_date

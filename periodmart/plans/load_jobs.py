@@ -221,7 +221,7 @@ def period_batch_run_job(spark: SparkSession, data_dir: str, period: str = "2019
     return run_period(spark, _warehouse(spark, "period_batch"), data_dir, period)
 
 
-# Reference SQL (DuckDB dialect).
+# Cross-check SQL (DuckDB dialect).
 LANDING_READY_PERIODS_SQL = r"""
 select regexp_extract(d.path, '^(.*)/[^/]*$', 1) folder,
   substr(regexp_extract(regexp_extract(d.path, '([^/]*)$', 1), '_([^_]*)$', 1), 1, 8) etl_time,

@@ -247,7 +247,7 @@ def order_attr_latest_all_keys_job(spark: SparkSession, data_dir: str) -> DataFr
     return top.select("order_id", "attr_key", "id", "attr_value", "create_time")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over the raw tables as views.
+# Cross-check SQL (DuckDB dialect) for the jobs above, over the raw tables as views.
 _DWD = "(select * from (select *, rank() over (partition by id order by etl_time desc) __r from biz_order) where __r = 1)"
 _LIVE_DWD = f"(select * exclude (__r) from {_DWD} where edition <> 0 and buid <> '')"
 _ACT = "list_max([create_time, update_time, recept_time, construct_time, audit_time, complete_time])"

@@ -143,7 +143,7 @@ def table_profile_job(spark: SparkSession, data_dir: str,
     return reduce(DataFrame.unionByName, parts)
 
 
-# Reference SQL (DuckDB dialect) for the exact reports above.
+# Cross-check SQL (DuckDB dialect) for the exact reports above.
 ORDER_DUPLICATE_ROWS_SQL = (
     "select id, etl_time, count(*) copies from biz_order group by "
     + ", ".join(f.name for f in BIZ_ORDER.fields) + " having count(*) > 1")

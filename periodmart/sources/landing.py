@@ -10,6 +10,8 @@ each file is split into lines inside its own task.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,11 +22,34 @@ from periodmart.sources.schemas import PARTNER_FEED
 DATA_SUFFIX, CHECK_SUFFIX = ".dat", ".chk"
 
 
+def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under ``folder`` (path, modification_time, length), empty files
+    included, from the file system's listing (metadata only, one row per file)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    rows = []
+    if fs.exists(root):
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            st = files.next()
+            rows.append((st.getPath().toString(), datetime.fromtimestamp(st.getModificationTime() / 1000,
+                                                                           timezone.utc).replace(tzinfo=None),
+                         int(st.getLen())))
+    return spark.createDataFrame(rows, "path string, modification_time timestamp_ntz, length bigint")
+
+
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List (and lazily read) every file under ``folder`` with the binaryFile source."""
-    df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder))
-    return df.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-                     "length", "content")
+    """The landing listing with content. The binaryFile source reads every
+    non-empty file; the zero-byte files it skips (empty check files count for
+    readiness) are added from the file system's listing with empty content. A
+    union, so no file content is joined or shuffled."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+             .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+                     "length", "content"))
+    empty = (list_landing_folder(spark, folder).where(F.col("length") == 0)
+             .withColumn("content", F.lit(b"").cast("binary")))
+    return files.unionByName(empty)
 
 
 def folder_of(path) -> F.Column:

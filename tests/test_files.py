@@ -21,7 +21,7 @@ from periodmart.plans.quality_jobs import daily_distinct_business_approx_job, or
 from periodmart.plans.warehouse import Warehouse, load_landing
 from periodmart.session import new_work_dir, read_table
 from periodmart.sources.delimited import parse_fields
-from periodmart.sources.landing import ready_data_files, split_lines
+from periodmart.sources.landing import read_landing_folder, ready_content, ready_data_files, split_lines
 from periodmart.sources.schemas import BIZ_ORDER, PARTNER_ODS
 
 INT_FIELDS, TS_FIELDS = {0, 3, 6, 12}, {9, 10, 11}
@@ -154,3 +154,17 @@ def test_approx_quantiles_within_rank_bound(spark, sf_medium):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_landing_folder_counts_empty_check_files(spark, tmp_path):
+    # A made-up landing folder: one data file with an empty check file, one without.
+    (tmp_path / "s1").mkdir()
+    (tmp_path / "s1" / "f_20190301.dat").write_bytes(b"1\x01B1\n")
+    (tmp_path / "s1" / "f_20190301.chk").write_bytes(b"")
+    (tmp_path / "s1" / "f_20190302.dat").write_bytes(b"2\x01B2\n")
+    listing = read_landing_folder(spark, str(tmp_path))
+    assert listing.count() == 3
+    ready = ready_data_files(listing).collect()
+    assert [(r["etl_time"], r["check_length"]) for r in ready] == [("20190301", 0)]
+    lines = split_lines(ready_content(listing)).collect()
+    assert [(r["line_no"], r["line"]) for r in lines] == [(1, "1\x01B1")]
