@@ -53,6 +53,16 @@ def test_apply_cases(spark):
     assert _rows(scd2_apply(out, snap, ["buid"], ["v"], p)) == _rows(out)  # rerun gives the same history
 
 
+def test_rewinding_an_apply_restores_the_history(spark):
+    hist = spark.createDataFrame([
+        ("a", "1", D("2019-03-01"), OPEN), ("b", "1", D("2019-02-01"), D("2019-03-05")),
+        ("c", None, D("2019-03-02"), OPEN), ("c", "0", D("2019-01-01"), D("2019-03-02"))], HIST)
+    snap = spark.createDataFrame([("a", "2"), ("d", "1")], "buid string, v string")
+    p = D("2019-03-13")
+    applied = scd2_apply(hist, snap, ["buid"], ["v"], p)
+    assert _rows(scd2_rewind(applied, p)) == _rows(scd2_rewind(hist, p))
+
+
 def test_apply_rejects_duplicate_or_null_keys(spark):
     hist = spark.createDataFrame([], HIST)
     for rows in ([("k", "1"), ("k", "2")], [(None, "1")]):
