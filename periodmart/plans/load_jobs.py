@@ -145,17 +145,17 @@ def stat_mart_refresh_job(spark: SparkSession, data_dir: str, period: str = "201
 # statistics per area code. ``:run_period`` is bound by the caller.
 PERIOD_STATEMENTS = (
     ("period_orders",
-     "SELECT * FROM biz_order WHERE etl_time = :run_period AND edition <> 0 AND buid <> ''"),
+     "SELECT * FROM {biz_order} WHERE etl_time = :run_period AND edition <> 0 AND buid <> ''"),
     (None,
      "SELECT :run_period AS stat_time, area_code, count(*) AS order_rows, "
-     "count(DISTINCT buid) AS business_count FROM period_orders GROUP BY area_code"),
+     "count(DISTINCT buid) AS business_count FROM {period_orders} GROUP BY area_code"),
 )
 
 
 def period_sql_run_job(spark: SparkSession, data_dir: str, period: str = "20190315") -> DataFrame:
     """Run a list of warehouse statements in order with the period bound."""
-    read_table(spark, data_dir, "biz_order").createOrReplaceTempView("biz_order")
-    return run_sql(spark, PERIOD_STATEMENTS, {"run_period": period})
+    return run_sql(spark, PERIOD_STATEMENTS, {"run_period": period},
+                   {"biz_order": read_table(spark, data_dir, "biz_order")})
 
 
 def run_period(spark: SparkSession, wh: Warehouse, data_dir: str, period: str) -> DataFrame:

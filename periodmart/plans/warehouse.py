@@ -109,14 +109,16 @@ def load_landing(table: PeriodTable, listing: DataFrame, periods: Sequence[str]
     return periods
 
 
-def run_sql(spark: SparkSession, steps: Sequence[tuple[str | None, str]], args: dict) -> DataFrame:
+def run_sql(spark: SparkSession, steps: Sequence[tuple[str | None, str]], args: dict,
+            tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run warehouse statements in order with bound parameters (for example
-    ``:run_period``). Each step is (view name or None, statement); a named step's
-    result is registered as a temporary view for the steps after it. Returns the
-    last step's result."""
+    ``:run_period``). Each step is (name or None, statement). Statements refer to
+    the given ``tables`` and to earlier named steps as ``{name}``; nothing is
+    registered in the session. Returns the last step's result."""
+    frames = dict(tables or {})
     result = None
     for name, statement in steps:
-        result = spark.sql(statement, args=args)
+        result = spark.sql(statement, args=args, **frames)
         if name:
-            result.createOrReplaceTempView(name)
+            frames[name] = result
     return result

@@ -46,11 +46,12 @@ def test_top_k_union_and_max(spark):
 
 
 def test_run_sql_binds_the_period(spark):
-    spark.createDataFrame([("20190301", 1), ("20190302", 2), ("20190302", 3)], "etl_time string, v int") \
-        .createOrReplaceTempView("deliveries")
-    steps = [("day_rows", "SELECT * FROM deliveries WHERE etl_time = :run_period"),
-             (None, "SELECT :run_period AS p, count(*) AS n, sum(v) AS total FROM day_rows")]
-    assert [tuple(r) for r in run_sql(spark, steps, {"run_period": "20190302"}).collect()] == [("20190302", 2, 5)]
+    deliveries = spark.createDataFrame([("20190301", 1), ("20190302", 2), ("20190302", 3)], "etl_time string, v int")
+    steps = [("day_rows", "SELECT * FROM {deliveries} WHERE etl_time = :run_period"),
+             (None, "SELECT :run_period AS p, count(*) AS n, sum(v) AS total FROM {day_rows}")]
+    out = run_sql(spark, steps, {"run_period": "20190302"}, {"deliveries": deliveries})
+    assert [tuple(r) for r in out.collect()] == [("20190302", 2, 5)]
+    assert "day_rows" not in [t.name for t in spark.catalog.listTables()]
 
 
 def test_export_then_parse_returns_cleaned_rows(spark):
