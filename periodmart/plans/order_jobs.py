@@ -18,9 +18,8 @@ from periodmart.functions.scalars import (DEFAULT_INDUSTRY_NAME, DEFAULT_INDUSTR
                                           version_flag, with_default)
 from periodmart.operators.relational import (groups_all_match, latest_delivery, latest_per_key,
                                              live_orders, live_rows, max_per_key, top_k, union_all)
-from periodmart.plans.dimension import (current_orders, latest_completed, latest_industry,
-                                        latest_product_line, latest_site, latest_work, site_rows,
-                                        SITE_COLUMNS)
+from periodmart.plans.dimension import (SITE_COLUMNS, current_orders, latest_completed, latest_industry,
+                                        latest_product_line, latest_site, latest_work)
 from periodmart.session import read_table
 
 
