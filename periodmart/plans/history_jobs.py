@@ -36,16 +36,21 @@ def business_snapshot(history: DataFrame, orders: DataFrame, deletions: DataFram
     with the latest start (ties broken by the values themselves, so the choice is
     repeatable); the order price is the day's largest non-NULL price when there
     is one.
+
+    Open versions and the day's order rows are unioned and aggregated per
+    business once: one shuffle, no join between the two.
     """
-    open_ = history.where(F.col("dw_end_date") == open_end_date())
-    latest = open_.groupBy(KEY).agg(
-        F.max(F.struct("dw_beg_date", *HISTORY_TRACKED)).alias("v"))
-    carried = latest.select(KEY, *[F.col(f"v.{c}").alias(c) for c in HISTORY_TRACKED])
-    day = orders.where((F.col("etl_time") == label) & ne_value(KEY, "") & F.col(KEY).isNotNull())
-    prices = day.groupBy(KEY).agg(F.max("order_price").alias("__price"))
-    both = carried.join(prices, KEY, "full_outer")
-    snap = both.select(KEY, *[(F.coalesce("__price", "order_price") if c == "order_price" else F.col(c)).alias(c)
-                              for c in HISTORY_TRACKED])
+    versions = F.struct("dw_beg_date", *HISTORY_TRACKED)
+    open_ = history.where(F.col("dw_end_date") == open_end_date()).select(
+        KEY, versions.alias("__v"), F.lit(None).cast("int").alias("__price"))
+    day = orders.where((F.col("etl_time") == label) & ne_value(KEY, "") & F.col(KEY).isNotNull()).select(
+        KEY, F.lit(None).cast(open_.schema["__v"].dataType).alias("__v"),
+        F.col("order_price").cast("int").alias("__price"))
+    per_business = open_.unionByName(day).groupBy(KEY).agg(
+        F.max("__v").alias("__v"), F.max("__price").alias("__price"))
+    snap = per_business.select(KEY, *[
+        (F.coalesce(F.col("__price"), F.col("__v.order_price")) if c == "order_price" else F.col(f"__v.{c}")).alias(c)
+        for c in HISTORY_TRACKED])
     gone = deletions.where((F.col("etl_time") == label) & F.col(KEY).isNotNull()).select(KEY)
     return snap.join(gone, KEY, "left_anti")
 
