@@ -16,13 +16,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from periodmart.plans.dimension_jobs import business_dimension_export_job, business_dimension_job
 from periodmart.plans.load_jobs import landing_file_load_job, landing_line_check_job, ods_export_delimited_job
 from periodmart.plans.quality_jobs import daily_distinct_business_approx_job, order_price_quantiles_approx_job
 from periodmart.plans.warehouse import Warehouse, load_landing
 from periodmart.session import new_work_dir, read_table
 from periodmart.sources.delimited import parse_fields
 from periodmart.sources.landing import read_landing_folder, ready_content, ready_data_files, split_lines
-from periodmart.sources.schemas import BIZ_ORDER, PARTNER_ODS
+from periodmart.sources.schemas import BIZ_ORDER, BUSINESS_DIMENSION, PARTNER_ODS
 
 INT_FIELDS, TS_FIELDS = {0, 3, 6, 12}, {9, 10, 11}
 
@@ -168,3 +169,16 @@ def test_landing_folder_counts_empty_check_files(spark, tmp_path):
     assert [(r["etl_time"], r["check_length"]) for r in ready] == [("20190301", 0)]
     lines = split_lines(ready_content(listing)).collect()
     assert [(r["line_no"], r["line"]) for r in lines] == [(1, "1\x01B1")]
+
+
+def test_dimension_export_round_trip(spark, sf_small):
+    lines = business_dimension_export_job(spark, sf_small)
+    back = parse_fields(lines, "line", BUSINESS_DIMENSION, fraction=True)
+    dim = business_dimension_job(spark, sf_small)
+    cleaned = dim.select(*[
+        (F.when(F.translate(F.col(f.name), "\n\r\x01", "") == "\\N", None)
+         .otherwise(F.translate(F.col(f.name), "\n\r\x01", "")) if f.dataType.simpleString() == "string"
+         else F.col(f.name)).alias(f.name) for f in BUSINESS_DIMENSION.fields])
+    assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in cleaned.collect())
+    assert all(line.count("\x01") == len(BUSINESS_DIMENSION.fields) - 1 for line in
+               (r["line"] for r in lines.collect()))
