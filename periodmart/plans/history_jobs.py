@@ -18,6 +18,8 @@ from periodmart.functions.periods import day_labels, label_to_date, previous_day
 from periodmart.functions.scalars import ne_value, open_end_date
 from periodmart.operators.history import (daily_open_counts, history_as_of, interval_problems,
                                           scd2_apply, scd2_rewind)
+from periodmart.plans.dimension import business_dimension
+from periodmart.plans.dimension_jobs import dimension_inputs
 from periodmart.session import new_work_dir, read_table
 from periodmart.sources.schemas import BIZ_DIM_HIST, HISTORY_TRACKED
 from periodmart.sources.storage import SnapshotTable
@@ -55,6 +57,15 @@ def business_snapshot(history: DataFrame, orders: DataFrame, deletions: DataFram
     return snap.join(gone, KEY, "left_anti")
 
 
+def dimension_snapshot(dimension: DataFrame) -> DataFrame:
+    """One row per business from the business dimension. Ranking ties can give a
+    business several dimension rows; the greatest tracked values are taken, so
+    the choice is repeatable and the history's unique-key rule holds."""
+    return (dimension.where(F.col(KEY).isNotNull())
+            .groupBy(KEY).agg(F.max(F.struct(*HISTORY_TRACKED)).alias("__v"))
+            .select(KEY, *[F.col(f"__v.{c}").alias(c) for c in HISTORY_TRACKED]))
+
+
 def apply_day(history: DataFrame, orders: DataFrame, deletions: DataFrame, label: str) -> DataFrame:
     """Rewind the history at the day, build the day's snapshot and apply it."""
     p = label_to_date(label)
@@ -112,6 +123,17 @@ def business_history_replay_job(spark: SparkSession, data_dir: str, first: str =
     return replay_history(spark, table, hist, orders, deletions, first, last)
 
 
+def business_history_from_dimension_job(spark: SparkSession, data_dir: str, label: str = "20190313") -> DataFrame:
+    """Merge the business dimension built from the raw tables into the stored
+    history for one day: rewind, close changed or vanished versions, open new
+    ones (written as a new snapshot)."""
+    hist = read_table(spark, data_dir, "biz_dim_hist")
+    snap = dimension_snapshot(business_dimension(dimension_inputs(spark, data_dir)))
+    table = history_table(spark, new_work_dir(spark, "business_history"))
+    path = table.write(scd2_apply(hist, snap, [KEY], HISTORY_TRACKED, label_to_date(label)), label)
+    return table.read_path(path)
+
+
 def history_as_of_job(spark: SparkSession, data_dir: str, day: date = date(2019, 3, 10)) -> DataFrame:
     """The history versions valid on ``day``."""
     return history_as_of(read_table(spark, data_dir, "biz_dim_hist"), day)

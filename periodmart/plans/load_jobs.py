@@ -14,7 +14,7 @@ from periodmart.operators.history import scd2_apply
 from periodmart.operators.mart import daily_order_stats, refresh_mart
 from periodmart.plans.dimension import business_dimension
 from periodmart.plans.dimension_jobs import dimension_inputs
-from periodmart.plans.history_jobs import KEY
+from periodmart.plans.history_jobs import KEY, dimension_snapshot
 from periodmart.plans.warehouse import (Warehouse, append_period, backfill_periods, bootstrap_keyed,
                                         keyed_load, load_landing, replay_keyed, run_sql)
 from periodmart.session import new_work_dir, read_table
@@ -200,9 +200,8 @@ def run_period(spark: SparkSession, wh: Warehouse, data_dir: str, period: str) -
     history = wh.snapshot_table("dim", "business_history", BIZ_DIM_HIST)
     if history.latest(before=period) is None:
         history.write(read_table(spark, data_dir, "biz_dim_hist"), previous_day_label(period))
-    snap = (dim.groupBy(KEY).agg(F.max(F.struct(*HISTORY_TRACKED)).alias("v"))
-            .select(KEY, *[F.col(f"v.{c}").alias(c) for c in HISTORY_TRACKED]))
-    applied = scd2_apply(history.read(before=period), snap, [KEY], HISTORY_TRACKED, label_to_date(period))
+    applied = scd2_apply(history.read(before=period), dimension_snapshot(dim), [KEY], HISTORY_TRACKED,
+                         label_to_date(period))
     hist_path = history.write(applied, period)
     summary.append(("history_apply", "business_history", history.read_path(hist_path).count()))
 

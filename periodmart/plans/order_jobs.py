@@ -350,7 +350,7 @@ select o.buid, d.last_delete_time, count(distinct o.id) returned_orders, max(o.a
 from o join d on d.buid = o.buid where o.act > d.last_delete_time group by o.buid, d.last_delete_time
 """
 CITY_ORDER_SUMMARY_SQL = f"""
-select c.name city_name, count(distinct o.id) orders, count(distinct o.buid) businesses, sum(o.order_price) price_total
+select c.name city_name, count(distinct o.id) orders, count(distinct o.buid) businesses, sum(o.order_price)::bigint price_total
 from {_LIVE_DWD} o left join city_code c on c.area_code = o.area_code group by c.name
 """
 PACKAGE_DISTRIBUTION_SQL = f"""

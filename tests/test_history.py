@@ -12,8 +12,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from periodmart.operators.history import daily_open_counts, interval_problems, scd2_apply, scd2_rewind
-from periodmart.plans.history_jobs import (apply_day, business_history_replay_job, history_table,
-                                           replay_history)
+from periodmart.plans.dimension import business_dimension
+from periodmart.plans.dimension_jobs import dimension_inputs
+from periodmart.plans.history_jobs import (apply_day, business_history_from_dimension_job,
+                                           business_history_replay_job, history_table, replay_history)
 from periodmart.session import new_work_dir, read_table
 from periodmart.sources.schemas import BIZ_DIM_HIST
 
@@ -148,3 +150,19 @@ def test_replay_resumes_and_is_repeatable(spark, sf_small):
     again = apply_day(table.read(), orders, his, "20190306")
     assert _rows(again) == part
     assert BIZ_DIM_HIST.fieldNames() == table.read().columns
+
+
+def test_history_from_dimension(spark, sf_small):
+    p = D("2019-03-13")
+    out = business_history_from_dimension_job(spark, sf_small, "20190313")
+    rewound = scd2_rewind(read_table(spark, sf_small, "biz_dim_hist"), p)
+    # Everything that ended before the day is untouched; rewinding the result restores the rewound input.
+    assert _rows(scd2_rewind(out, p)) == _rows(rewound)
+    opened = out.where(F.col("dw_beg_date") == p)
+    assert opened.groupBy("buid").count().where("count > 1").count() == 0
+    dim_keys = {r["buid"] for r in business_dimension(dimension_inputs(spark, sf_small)).select("buid").collect()}
+    open_keys = {r["buid"] for r in out.where(F.col("dw_end_date") == OPEN).select("buid").collect()}
+    assert dim_keys <= open_keys
+    # Open versions of businesses missing from the dimension were closed on the day.
+    stale = out.where((F.col("dw_end_date") == OPEN) & (F.col("dw_beg_date") < p)).select("buid").collect()
+    assert {r["buid"] for r in stale} <= dim_keys
