@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from periodmart.operators.loads import delete_where, keyed_fold, stamp_delta, update_where, upsert_by_key
+from periodmart.operators.mart import refresh_mart
 from periodmart.plans.warehouse import Warehouse, append_period, keyed_load
 from periodmart.session import new_work_dir
 
@@ -89,3 +90,16 @@ def test_period_table_partitions(spark):
     assert table.periods() == ["20190301"]
     plan = table.scan_period("20190301")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(etl_time" in plan
+
+
+def test_mart_refresh_replaces_from_the_period_on(spark):
+    schema = "area_code string, order_rows bigint, business_count bigint, stat_time string"
+    wh = Warehouse(spark, new_work_dir(spark, "test_mart"))
+    mart = wh.period_table("mart", spark.createDataFrame([], schema).schema, "stat_time")
+    mart.append(spark.createDataFrame([("a", 1, 1, "20190314"), ("a", 2, 2, "20190315"), ("a", 3, 3, "20190316")],
+                                      schema))
+    fresh = spark.createDataFrame([("a", 9, 9, "20190314"), ("b", 5, 4, "20190315")], schema)
+    refresh_mart(mart, fresh, "20190315")
+    assert _bag(mart.read(), "stat_time", "area_code", "order_rows") == Counter(
+        [("20190314", "a", 1), ("20190315", "b", 5)])
+    assert mart.periods() == ["20190314", "20190315"]
