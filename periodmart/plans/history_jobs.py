@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from periodmart.functions.periods import day_labels, label_to_date, previous_day_label
@@ -67,11 +67,59 @@ def dimension_snapshot(dimension: DataFrame) -> DataFrame:
 
 
 def apply_day(history: DataFrame, orders: DataFrame, deletions: DataFrame, label: str) -> DataFrame:
-    """Rewind the history at the day, build the day's snapshot and apply it."""
+    """Rewind the history at the day, build the day's business snapshot (see
+    :func:`business_snapshot`) and apply it (see ``scd2_apply``), in one pass.
+
+    The open versions, the day's order rows and the day's disconnections are
+    unioned and windowed by business, one shuffle: the window yields the
+    business's snapshot values (latest open version, day's largest price, not
+    disconnected), each open version compares itself with them, and one row per
+    business opens a new version when no open version is equal. Closed versions
+    pass through untouched.
+    """
     p = label_to_date(label)
+    day = F.lit(p.isoformat()).cast("date")
+    cols = list(BIZ_DIM_HIST.fieldNames())
     rewound = scd2_rewind(history, p)
-    snap = business_snapshot(rewound, orders, deletions, label)
-    return scd2_apply(rewound, snap, [KEY], HISTORY_TRACKED, p)
+    is_open = F.coalesce(F.col("dw_end_date") == open_end_date(), F.lit(False))
+    closed = rewound.where(~is_open)
+
+    def tagged(df, kind, price):
+        return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(BIZ_DIM_HIST[c].dataType).alias(c)
+                           for c in cols], F.lit(kind).alias("__kind"), price.cast("int").alias("__price"))
+
+    open_ = tagged(rewound.where(is_open), "v", F.lit(None))
+    day_rows = tagged(orders.where((F.col("etl_time") == label) & ne_value(KEY, "") & F.col(KEY).isNotNull())
+                      .select(KEY, "order_price"), "o", F.col("order_price"))
+    gone = tagged(deletions.where((F.col("etl_time") == label) & F.col(KEY).isNotNull()).select(KEY),
+                  "d", F.lit(None))
+
+    w = Window.partitionBy(KEY)
+    first = Window.partitionBy(KEY).orderBy(F.lit(1))
+    u = open_.unionByName(day_rows).unionByName(gone).select(
+        "*",
+        F.max(F.when(F.col("__kind") == "v", F.struct("dw_beg_date", *HISTORY_TRACKED))).over(w).alias("__v"),
+        F.max("__price").over(w).alias("__p"),
+        F.max((F.col("__kind") == "d").cast("int")).over(w).alias("__gone"),
+        F.max((F.col("__kind") == "o").cast("int")).over(w).alias("__has_day"),
+        F.row_number().over(first).alias("__rn"))
+    exists = (F.col("__v").isNotNull() | (F.col("__has_day") == 1)) & (F.col("__gone") == 0)
+    snap = {c: (F.coalesce(F.col("__p"), F.col("__v.order_price")) if c == "order_price" else F.col(f"__v.{c}"))
+            for c in HISTORY_TRACKED}
+    same = (F.col("__kind") == "v") & exists
+    for c in HISTORY_TRACKED:
+        same = same & F.col(c).eqNullSafe(snap[c])
+    u = u.withColumn("__same", same).withColumn("__any_same", F.max(F.col("__same").cast("int")).over(w))
+
+    kept = F.when(F.col("__kind") == "v", F.struct(
+        *[F.col(c) for c in cols if c != "dw_end_date"],
+        F.when(F.col("__same"), F.col("dw_end_date")).otherwise(day).alias("dw_end_date")))
+    opened = F.when((F.col("__rn") == 1) & exists & (F.col("__any_same") == 0), F.struct(
+        F.col(KEY), *[snap[c].alias(c) for c in HISTORY_TRACKED],
+        day.alias("dw_beg_date"), open_end_date().alias("dw_end_date")))
+    out = (u.select(F.explode(F.array(kept, opened)).alias("__r")).where(F.col("__r").isNotNull())
+           .select(*[F.col(f"__r.{c}").alias(c) for c in cols]))
+    return closed.select(*cols).unionByName(out)
 
 
 def replay_history(spark: SparkSession, table: SnapshotTable, initial: DataFrame, orders: DataFrame,
