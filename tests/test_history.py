@@ -15,9 +15,10 @@ from periodmart.operators.history import daily_open_counts, interval_problems, s
 from periodmart.plans.dimension import business_dimension
 from periodmart.plans.dimension_jobs import dimension_inputs
 from periodmart.plans.history_jobs import (apply_day, business_history_from_dimension_job,
-                                           business_history_replay_job, history_table, replay_history)
+                                           business_history_replay_job, business_snapshot, history_table,
+                                           replay_history)
 from periodmart.session import new_work_dir, read_table
-from periodmart.sources.schemas import BIZ_DIM_HIST
+from periodmart.sources.schemas import BIZ_DIM_HIST, HISTORY_TRACKED
 
 OPEN = date(9999, 12, 31)
 HIST = "buid string, v string, dw_beg_date date, dw_end_date date"
@@ -166,3 +167,18 @@ def test_history_from_dimension(spark, sf_small):
     # Open versions of businesses missing from the dimension were closed on the day.
     stale = out.where((F.col("dw_end_date") == OPEN) & (F.col("dw_beg_date") < p)).select("buid").collect()
     assert {r["buid"] for r in stale} <= dim_keys
+
+
+def test_day_step_equals_snapshot_then_apply(spark, odd_tables):
+    hist = read_table(spark, odd_tables, "biz_dim_hist")
+    orders = read_table(spark, odd_tables, "biz_order").select("etl_time", "buid", "order_price")
+    his = read_table(spark, odd_tables, "biz_order_his").select("etl_time", "buid")
+    fused, composed = hist, hist
+    for label in ("20190301", "20190302", "20190303", "20190313"):
+        p = date.fromisoformat(f"{label[:4]}-{label[4:6]}-{label[6:]}")
+        fused = spark.createDataFrame(apply_day(fused, orders, his, label).collect(), fused.schema)
+        rewound = scd2_rewind(composed, p)
+        step = scd2_apply(rewound, business_snapshot(rewound, orders, his, label), ["buid"],
+                          list(HISTORY_TRACKED), p)
+        composed = spark.createDataFrame(step.collect(), composed.schema)
+        assert _rows(fused) == _rows(composed)
