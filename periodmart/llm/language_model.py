@@ -1,9 +1,9 @@
 """Language-model scoring with a hashed maximum-entropy model.
 
 The probability of a token is factored: a softmax over token classes given the tokens
-before it, times the token's share of its class. A class is a hash of how the token
-ends. The softmax has hashed features - the previous class, the one before it (a skip
-feature) and both together - and is trained on the whole corpus: tasks count how often
+before it, times the token's share of its class. Classes are hashes of short tokens and of
+how longer ones end. The softmax has hashed features - the previous class, that of the last
+short token before it (a skip feature) and both together - and is trained on the whole corpus: tasks count how often
 each class follows each pair of classes, the counts stay distributed, and every training
 step sums gradients computed where they lie. Token counts cover the corpus too; only the
 most frequent ones travel to the tasks (``HEAD_TOKENS`` at most), the rest are joined.
@@ -26,10 +26,11 @@ from periodmart.llm.common import written
 
 #: Token classes; class 0 is the end of a text and also stands before its first token.
 CLASSES = 64
+SHORT_CLASSES = 31
 PAIR_FEATURES = 4096
 STEPS = 12
 #: Step length, in units of a gradient scaled by how often its feature occurs.
-RATE = 0.8
+RATE = 3.0
 HEAD_TOKENS = 250_000
 _HELD_TOKENS = 500_000
 END = b""
@@ -47,15 +48,24 @@ def token_key(token: bytes) -> int:
 
 
 def token_class(token: bytes) -> int:
-    return 1 + zlib.crc32(token[-3:]) % (CLASSES - 1) if token else 0
+    """Short tokens, mostly function words, have their own classes; others go by their ending."""
+    if len(token) <= 3:
+        return 1 + zlib.crc32(token) % SHORT_CLASSES if token else 0
+    return 1 + SHORT_CLASSES + zlib.crc32(token[-3:]) % (CLASSES - SHORT_CLASSES - 1)
 
 
 def _transitions(classes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Per token, the cell ``(before last, last, own)`` in a cube of classes."""
-    last = np.concatenate([[0], classes[:-1]])
-    last[begins] = 0
-    before = np.concatenate([[0], last[:-1]])
-    before[begins] = 0
+    """Per token, the cell ``(last short token before that, last, own)`` in a cube of classes.
+
+    ``begins`` are the positions where texts begin; class 0 stands for what is before them.
+    """
+    at = np.arange(len(classes))
+    begin = np.zeros(len(classes), dtype=np.int64)
+    begin[begins] = begins
+    begin = np.maximum.accumulate(begin)
+    last = np.where(at > begin, classes[at - 1], 0)
+    short = np.maximum.accumulate(np.where((classes > 0) & (classes <= SHORT_CLASSES), at, -1))[np.maximum(at - 2, 0)]
+    before = np.where((at > begin + 1) & (short >= begin), classes[short], 0)
     return (before * CLASSES + last) * CLASSES + classes
 
 

@@ -157,9 +157,9 @@ def nearest(embeddings: DataFrame, every: int = 20, k: int = 20, tables: int = T
         yield from batch.groupby(batch["vector"].map(len))
 
     found = written(_search(rows, queries, k, hashed(1, False), hashed(probes, True)), "neighbours")
-    few = queries.join(found.where(F.col("rank") == min(k, max(1, total - 1))), F.col("vec_id") == F.col("query_id"), "left_anti")
-    few = written(few, "queries-with-few-neighbours") if total > 1 else few.limit(0)
-    if not few.isEmpty():
+    full = found.where(F.col("rank") == min(k, total - 1)).select(F.col("query_id").alias("vec_id"))
+    few = written(queries.join(full, "vec_id", "left_anti"), "queries-with-few-neighbours")
+    if total > 1 and not few.isEmpty():
         rest = _search(rows, few, k, by_size, by_size)
-        found = found.join(few, F.col("query_id") == few["vec_id"], "left_anti").unionByName(rest)
+        found = found.join(few.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(rest)
     return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

@@ -73,6 +73,7 @@ class ToxicityModel:
 def _fit(x: np.ndarray, y: np.ndarray, seed: int = 7) -> tuple[float, np.ndarray, np.ndarray]:
     """Logistic loss with small L2 penalties, minimised by Adam over the whole sample."""
     rng = np.random.default_rng(seed)
+    y = y.astype(np.float32)
     rate = float(np.clip(y.mean(), 1e-4, 1 - 1e-4))
     params = [np.array([np.log(rate / (1 - rate))]), np.zeros(x.shape[1]), rng.normal(0, 0.05, (x.shape[1], FACTORS))]
     params = [p.astype(np.float32) for p in params]
@@ -81,13 +82,13 @@ def _fit(x: np.ndarray, y: np.ndarray, seed: int = 7) -> tuple[float, np.ndarray
         bias, w, v = params
         xv = x @ v
         margin = bias[0] + x @ w + 0.5 * (xv**2 - x @ v**2).sum(axis=1)
-        error = (1 / (1 + np.exp(-np.clip(margin, -500, 500))) - y) / len(y)
+        error = (1 / (1 + np.exp(-np.clip(margin, -20, 20))) - y) / len(y)
         by_term = x.T @ error
         grads = [np.array([error.sum()]), by_term + 1e-6 * w, x.T @ (error[:, None] * xv) - by_term[:, None] * v + 1e-5 * v]
         for p, g, a, b in zip(params, grads, first, second):
             a += 0.1 * (g - a)
             b += 0.001 * (g**2 - b)
-            p -= 0.05 * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.999**step)) + 1e-9)
+            p -= 0.1 * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.999**step)) + 1e-9)
     return float(params[0][0]), params[1], params[2]
 
 
