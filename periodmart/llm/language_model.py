@@ -29,8 +29,9 @@ CLASSES = 64
 SHORT_CLASSES = 31
 PAIR_FEATURES = 4096
 STEPS = 12
-#: Step length, in units of a gradient scaled by how often its feature occurs.
-RATE = 3.0
+#: Step length, in units of a gradient scaled by how often its feature occurs. Four features
+#: are active at a time; up to 2 every step raises the likelihood.
+RATE = 2.0
 HEAD_TOKENS = 250_000
 _HELD_TOKENS = 500_000
 END = b""
@@ -155,9 +156,15 @@ def train_classes(transitions: DataFrame, steps: int = STEPS) -> ClassWeights:
                 np.add.at(s[1], at, expected)
         yield pd.DataFrame({"sums": [np.concatenate([s.reshape(2, -1) for s in sums], axis=1).tobytes()]})
 
-    for _ in range(steps):
+    for step in range(steps):
         total = sum(np.frombuffer(r["sums"]) for r in transitions.mapInPandas(gather, "sums binary").toLocalIterator())
         observed, expected = total.reshape(2, -1) if np.ndim(total) else np.zeros((2, sum(sizes) * CLASSES))
+        if not step:  # begin where a model of the previous class alone would end
+            single, pairs = observed[:CLASSES] + 1e-3, observed[CLASSES : CLASSES * (CLASSES + 1)].reshape(CLASSES, CLASSES)
+            share = single / single.sum()
+            after = (pairs + 2 * share) / (pairs.sum(axis=1, keepdims=True) + 2)
+            weights.bias, weights.last = np.log(share)[None, :], np.log(after / share)
+            continue
         change = np.split(RATE * (observed - expected) / (observed + expected + 1), np.cumsum(sizes)[:-1] * CLASSES)
         parts = (weights.bias, weights.last, weights.before, weights.pair)
         weights = ClassWeights(*(w + c.reshape(w.shape) for w, c in zip(parts, change)))

@@ -33,7 +33,7 @@ REPLACEMENT = "[secret removed]"
 _CREDENTIAL = r"(?i)(passw(or)?d|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential|auth)"
 _ASSIGNED = _CREDENTIAL + r"[\w-]*[\"']?\s*(=|:|=>|:=)\s*[\"']?$"
 _ISSUED = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_\-]{35})$"
-_PLAIN = r"@|^[0-9.+/_\-]+$|^(www\.|[a-z0-9\-]+\.(com|org|net|example)\b)"
+_PLAIN = r"@|^[0-9.+/_\-]+$|^v?[0-9]+(\.[0-9]+)+|^(www\.|[a-z0-9\-]+\.(com|org|net|example)\b)"
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|xxxx|test"
 
 FEATURES = (
