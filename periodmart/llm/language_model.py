@@ -165,7 +165,7 @@ def train_classes(transitions: DataFrame, steps: int = STEPS) -> ClassWeights:
             after = (pairs + 2 * share) / (pairs.sum(axis=1, keepdims=True) + 2)
             weights.bias, weights.last = np.log(share)[None, :], np.log(after / share)
             continue
-        change = np.split(RATE * (observed - expected) / (observed + expected + 1), np.cumsum(sizes)[:-1] * CLASSES)
+        change = np.split(RATE / len(sizes) * (observed - expected) / (observed + expected + 1), np.cumsum(sizes)[:-1] * CLASSES)
         parts = (weights.bias, weights.last, weights.before, weights.pair)
         weights = ClassWeights(*(w + c.reshape(w.shape) for w, c in zip(parts, change)))
     return weights
