@@ -158,6 +158,16 @@ def period_sql_run_job(spark: SparkSession, data_dir: str, period: str = "201903
                    {"biz_order": read_table(spark, data_dir, "biz_order")})
 
 
+def fail_on_gap(loaded: list[str], deliveries: DataFrame, period: str) -> None:
+    """Fail, naming them, if periods were delivered since the newest loaded one before ``period``."""
+    newest = max((label for label in loaded if label < period), default=None)
+    if newest is not None:
+        between = deliveries.where((F.col("etl_time") > newest) & (F.col("etl_time") < period))
+        missed = sorted(r[0] for r in between.select("etl_time").distinct().collect())
+        if missed:
+            raise ValueError(f"load the periods {', '.join(missed)} before {period}")
+
+
 def run_period(spark: SparkSession, wh: Warehouse, data_dir: str, period: str) -> DataFrame:
     """One period's whole chain, in dependency order:
 
@@ -174,12 +184,13 @@ def run_period(spark: SparkSession, wh: Warehouse, data_dir: str, period: str) -
     """
     inputs = dimension_inputs(spark, data_dir)
     summary = []
+    orders_dwd = wh.snapshot_table("dwd", "biz_order", detail_schema(inputs.orders.schema))
+    fail_on_gap(orders_dwd.labels(), inputs.orders, period)
 
     partner = wh.period_table("ods_partner_order", PARTNER_ODS)
     loaded = load_landing(partner, read_table(spark, data_dir, "landing_files"), [period])
     summary.append(("landing_load", "ods_partner_order", partner.read().count()))
 
-    orders_dwd = wh.snapshot_table("dwd", "biz_order", detail_schema(inputs.orders.schema))
     if orders_dwd.latest(before=period) is None:
         bootstrap_keyed(orders_dwd, inputs.orders, previous_day_label(period))
     keyed_path = keyed_load(orders_dwd, inputs.orders.where(F.col("etl_time") == period), period)

@@ -16,6 +16,7 @@ previous snapshot as the readable one.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database or "wh_" + re.sub(r"[^0-9a-zA-Z]", "_", self.root.rsplit("/", 1)[-1])
+        # Named after the whole root: folders of one name may lie in different places.
+        folder = re.sub(r"[^0-9a-zA-Z]", "_", self.root.rsplit("/", 1)[-1])
+        self.database = database or f"wh_{folder}_{zlib.crc32(self.root.encode()):08x}"
 
     def period_table(self, name: str, schema: StructType, period_col: str = "etl_time") -> PeriodTable:
         return PeriodTable(self.spark, self.database, name, schema, period_col,
@@ -46,14 +49,21 @@ class Warehouse:
         return SnapshotTable(self.spark, f"{self.root}/{layer}/{name}", schema)
 
 
-def keyed_load(table: SnapshotTable, delta: DataFrame, period: str, keys: Sequence[str] = ("id",)) -> str:
+def keyed_load(table: SnapshotTable, delta: DataFrame, period: str, keys: Sequence[str] = ("id",),
+               rebuilding: bool = False) -> str:
     """Fold one period's delta into a keyed detail table.
 
     Reads the newest snapshot of an earlier period (so a rerun of the same period
     starts from the same table), keeps every stamped delta row plus the old rows
     whose key the delta does not carry, and writes the result as the period's new
     snapshot. Returns the snapshot path.
+
+    Fails if later periods are loaded: readers take the newest label, so the reload
+    would stay unseen. ``replay_keyed`` with ``reload`` rebuilds those periods too.
     """
+    later = [label for label in table.labels() if label > period]
+    if later and not rebuilding:
+        raise ValueError(f"period {period} precedes loaded periods {', '.join(later)}; reload them all in order")
     prior = table.read_or_empty(before=period)
     result = upsert_by_key(prior, stamp_delta(delta).select(*prior.columns), list(keys))
     return table.write(result, period)
@@ -68,14 +78,17 @@ def bootstrap_keyed(table: SnapshotTable, ods: DataFrame, upto: str, key: str =
 
 
 def replay_keyed(table: SnapshotTable, ods: DataFrame, first: str, last: str,
-                 keys: Sequence[str] = ("id",), period_col: str = "etl_time") -> DataFrame:
+                 keys: Sequence[str] = ("id",), period_col: str = "etl_time", reload: bool = False) -> DataFrame:
     """Load every period from ``first`` to ``last`` in order, one snapshot each.
     Periods that already have a snapshot are skipped, so a restart resumes at the
-    first period not loaded."""
-    done = set(table.labels())
+    first period not loaded. With ``reload`` they are all loaded again, after a
+    correction of ``first``; ``last`` must then reach the newest loaded period."""
+    done = set() if reload else set(table.labels())
+    if reload and any(label > last for label in table.labels()):
+        raise ValueError(f"a reload must reach the newest loaded period {max(table.labels())}")
     for label in day_labels(first, last):
         if label not in done:
-            keyed_load(table, ods.where(F.col(period_col) == label), label, keys)
+            keyed_load(table, ods.where(F.col(period_col) == label), label, keys, reload)
     return table.read()
 
 

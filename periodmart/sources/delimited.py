@@ -19,10 +19,11 @@ from periodmart.functions.scalars import clean_export_field
 
 FIELD_SEP = "\x01"
 NULL_TOKEN = "\\N"
-_INT_PATTERN = r"^-?[0-9]+$"
-_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_TS_FRACTION_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \z, because $ also matches before a closing line end.
+_INT_PATTERN = r"^-?[0-9]+\z"
+_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_TS_FRACTION_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def split_fields(line, sep: str = FIELD_SEP) -> Column:
