@@ -3,13 +3,26 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from typing import TypeVar
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodmart.session import new_work_dir
 
 
+Rows = TypeVar("Rows", pd.DataFrame, pd.Series)
+
+
+def in_slices(batches: Iterator[Rows], rows: int = 500) -> Iterator[Rows]:
+    """The batches in slices, so that what is built from the texts of one stays small."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character alone.
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from periodmart.llm.common import written
+from periodmart.llm.common import in_slices, written
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -30,7 +30,7 @@ UNSEEN = np.log(1 / 50_000)
 ACCEPTED_SHARE = 0.995
 #: How steeply the score rises with the lead over the second language, per character.
 SHARPNESS = 8.0
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 200_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -110,10 +110,10 @@ class LanguageModel:
         return -np.add.reduceat(log_p, begins, axis=0) if len(words) else np.zeros((0, len(self.languages)))
 
     def identify(self, batches: Iterator[pd.Series]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per batch of texts: cross-entropy per character and language, and letters read."""
+        """Per slice of texts: cross-entropy per character and language, and letters read."""
         known: dict[str, int] = {}
         costs, sizes = np.zeros((0, len(self.languages))), np.zeros(0)
-        for texts in batches:
+        for texts in in_slices(batches):
             if len(known) > _CACHED_WORDS:
                 known, costs, sizes = {}, costs[:0], sizes[:0]
             counts = [Counter(t.split()) if t else Counter() for t in texts]
@@ -219,7 +219,7 @@ def fit_languages(documents: DataFrame, text: str = "text", language: str = "lan
     model = _kneser_ney(learned)
 
     def costs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             entropy, letters = next(model.identify(iter([batch["_text"]])))
             yield pd.DataFrame({"lang": batch["_lang"], "best": entropy.min(axis=1)})[letters > 0]
 

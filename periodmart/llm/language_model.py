@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodmart.llm.common import written
+from periodmart.llm.common import in_slices, written
 
 #: Token classes; class 0 is the end of a text and also stands before its first token.
 CLASSES = 64
@@ -231,7 +231,7 @@ def score_texts(model: CorpusModel, documents: DataFrame, doc_id: str = "doc_id"
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[bytes, int] = {}
         key_of, class_of, log_of = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        for batch in batches:
+        for batch in in_slices(batches):
             if len(known) > _HELD_TOKENS:
                 known.clear()
                 key_of, class_of, log_of = key_of[:0], class_of[:0], log_of[:0]

@@ -57,16 +57,16 @@ class ToxicityModel:
     def score(self, texts: pd.Series) -> np.ndarray:
         known = self.terms
         x = np.zeros((len(texts), len(self.linear)), dtype=np.float32)
-        words: dict[str, list[int]] = {}
+        words: dict[str, tuple[int, ...]] = {}
         for i, text in enumerate(texts):
             if not text:
                 continue
             for word in set(_WORD.findall(text.lower())):
                 at = words.get(word)
                 if at is None:
-                    at = words[word] = [known[t] for t in word_terms(word) if t in known]
+                    at = words[word] = tuple(known[t] for t in word_terms(word) if t in known)
                 if at:
-                    x[i, at] = 1
+                    x[i, list(at)] = 1
         return 1 / (1 + np.exp(-np.clip(self.margins(x), -500, 500)))
 
 
