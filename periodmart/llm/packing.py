@@ -30,8 +30,9 @@ from periodmart.llm.common import written
 
 #: Closes each document.
 END_ID = 0
-#: Pieces of one length that are ranked in one task.
-RANKED_TOGETHER = 200_000
+#: Equal pieces are ranked in shares of this many, or of a ``MOST_SHARES``-th of all pieces if that is more.
+RANKED_TOGETHER = 500
+MOST_SHARES = 10_000
 _CACHED_WORDS = 600_000
 _PARTS = re.compile(r"[ \n]+")
 
@@ -182,10 +183,12 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     # Ranks within a length: equal pieces are dealt to shares that one task can sort, and each
     # share's ranks begin where those of the shares before it end.
+    together = max(RANKED_TOGETHER, sum(groups.values()) // MOST_SHARES)
+    cut = {length: -(-n // together) for length, n in groups.items() if n > together}
     shares = F.lit(1)
-    for length, n in groups.items():
-        if n > RANKED_TOGETHER:
-            shares = F.when(F.col("length") == length, -(-n // RANKED_TOGETHER)).otherwise(shares)
+    if cut:
+        of_length = F.create_map(*[F.lit(x).cast("long") for pair in cut.items() for x in pair])
+        shares = F.coalesce(of_length[F.col("length")], shares)
     share = F.pmod(F.xxhash64("doc_id", "piece"), shares)
     dealt = pieces.withColumn("_share", share.cast("int"))
     begins: dict[tuple[int, int], int] = {}
