@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from periodmart.functions.scalars import last_activity, ne_value
 
 _RANK = "__rank"
+#: Parts that the rows of one key are spread over in ``spread_join``.
+SPREAD = 8
 
 
 def _cols(cols) -> list:
@@ -85,10 +87,25 @@ def exclude_tombstoned(df: DataFrame, tombstones: DataFrame, key: str = "buid",
     never drops a row.
     """
     last = max_per_key(tombstones.where(F.col(key).isNotNull()), key, deleted_at, "__deleted_at")
-    activity = last_activity(*(activity_cols or ()))
-    probe = df.withColumn("__activity", activity)
-    cond = (probe[key] == last[key]) & (probe["__activity"] < last["__deleted_at"])
-    return probe.join(last, cond, "left_anti").drop("__activity")
+    probe = df.withColumn("__activity", last_activity(*(activity_cols or ())))
+    deleted_after = F.col("__activity") < F.col("__deleted_at")
+    return spread_join(probe, last, key, "__activity", deleted_after, "left_anti").drop("__activity")
+
+
+def spread_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, condition: Column,
+                how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``per_key``, which holds one row per key, on the key and
+    ``condition``.
+
+    A key's rows are spread over ``SPREAD`` parts by a hash of ``spread_by``, and its
+    one row is repeated for each part, so a key with a large share of all rows is
+    never a single task's work.
+    """
+    parts = F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint"))
+    spread = rows.withColumn("__part", F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)))
+    repeated = per_key.withColumnRenamed(key, "__key").withColumn("__each", F.explode(parts))
+    on = (F.col(key) == F.col("__key")) & (F.col("__part") == F.col("__each")) & condition
+    return spread.join(repeated, on, how).drop("__part", "__key", "__each")
 
 
 def join_latest(df: DataFrame, history: DataFrame, left_key: str, right_key: str,

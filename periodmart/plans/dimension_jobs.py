@@ -12,9 +12,11 @@ from periodmart.sources.schemas import BUSINESS_DIMENSION
 from periodmart.sources.storage import SnapshotTable
 
 
-def dimension_inputs(spark: SparkSession, data_dir: str) -> DimensionInputs:
+def dimension_inputs(spark: SparkSession, data_dir: str, upto: str | None = None) -> DimensionInputs:
+    """The dimension's inputs; with ``upto``, only what was delivered up to that period."""
     def t(name):
-        return read_table(spark, data_dir, name)
+        table = read_table(spark, data_dir, name)
+        return table if upto is None or "etl_time" not in table.columns else table.where(F.col("etl_time") <= upto)
 
     return DimensionInputs(
         orders=t("biz_order"), order_his=t("biz_order_his"), city=t("city_code"),

@@ -70,12 +70,14 @@ def apply_day(history: DataFrame, orders: DataFrame, deletions: DataFrame, label
     """Rewind the history at the day, build the day's business snapshot (see
     :func:`business_snapshot`) and apply it (see ``scd2_apply``), in one pass.
 
-    The open versions, the day's order rows and the day's disconnections are
-    unioned and windowed by business, one shuffle: the window yields the
-    business's snapshot values (latest open version, day's largest price, not
-    disconnected), each open version compares itself with them, and one row per
-    business opens a new version when no open version is equal. Closed versions
-    pass through untouched.
+    The day's order rows and disconnections are first reduced to one row per
+    business (partly before their shuffle, so a business with very many orders
+    costs little), then unioned with the open versions and windowed by business:
+    the window yields the business's snapshot values (latest open version, day's
+    largest price, not disconnected), each open version compares itself with
+    them, and one row per business opens a new version when no open version is
+    equal. Closed versions pass through untouched. An open version without a
+    business id fails the job before anything is written.
     """
     p = label_to_date(label)
     day = F.lit(p.isoformat()).cast("date")
@@ -84,36 +86,36 @@ def apply_day(history: DataFrame, orders: DataFrame, deletions: DataFrame, label
     is_open = F.coalesce(F.col("dw_end_date") == open_end_date(), F.lit(False))
     closed = rewound.where(~is_open)
 
-    def tagged(df, kind, price):
-        return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(BIZ_DIM_HIST[c].dataType).alias(c)
-                           for c in cols], F.lit(kind).alias("__kind"), price.cast("int").alias("__price"))
+    def of_day(df, price, ordered):
+        return df.where((F.col("etl_time") == label) & F.col(KEY).isNotNull()).select(
+            KEY, price.cast("int").alias("__price"), F.lit(ordered).alias("__ordered"), F.lit(not ordered).alias("__gone"))
 
-    open_ = tagged(rewound.where(is_open), "v", F.lit(None))
-    day_rows = tagged(orders.where((F.col("etl_time") == label) & ne_value(KEY, "") & F.col(KEY).isNotNull())
-                      .select(KEY, "order_price"), "o", F.col("order_price"))
-    gone = tagged(deletions.where((F.col("etl_time") == label) & F.col(KEY).isNotNull()).select(KEY),
-                  "d", F.lit(None))
+    events = of_day(orders.where(ne_value(KEY, "")), F.col("order_price"), True).unionByName(
+        of_day(deletions, F.lit(None), False))
+    per_business = events.groupBy(KEY).agg(*[F.max(c).alias(c) for c in ("__price", "__ordered", "__gone")])
+    versions = rewound.where(is_open).select(*cols, F.lit(True).alias("__version"))
 
     w = Window.partitionBy(KEY)
     first = Window.partitionBy(KEY).orderBy(F.lit(1))
-    u = open_.unionByName(day_rows).unionByName(gone).select(
-        "*",
-        F.max(F.when(F.col("__kind") == "v", F.struct("dw_beg_date", *HISTORY_TRACKED))).over(w).alias("__v"),
+    u = versions.unionByName(per_business.withColumn("__version", F.lit(False)), allowMissingColumns=True).select(
+        *cols, "__version",
+        F.max(F.when(F.col("__version"), F.struct("dw_beg_date", *HISTORY_TRACKED))).over(w).alias("__v"),
         F.max("__price").over(w).alias("__p"),
-        F.max((F.col("__kind") == "d").cast("int")).over(w).alias("__gone"),
-        F.max((F.col("__kind") == "o").cast("int")).over(w).alias("__has_day"),
+        F.coalesce(F.max("__gone").over(w), F.lit(False)).alias("__gone"),
+        F.coalesce(F.max("__ordered").over(w), F.lit(False)).alias("__ordered"),
         F.row_number().over(first).alias("__rn"))
-    exists = (F.col("__v").isNotNull() | (F.col("__has_day") == 1)) & (F.col("__gone") == 0)
+    exists = (F.col("__v").isNotNull() | F.col("__ordered")) & ~F.col("__gone")
     snap = {c: (F.coalesce(F.col("__p"), F.col("__v.order_price")) if c == "order_price" else F.col(f"__v.{c}"))
             for c in HISTORY_TRACKED}
-    same = (F.col("__kind") == "v") & exists
+    same = F.col("__version") & exists
     for c in HISTORY_TRACKED:
         same = same & F.col(c).eqNullSafe(snap[c])
     u = u.withColumn("__same", same).withColumn("__any_same", F.max(F.col("__same").cast("int")).over(w))
 
-    kept = F.when(F.col("__kind") == "v", F.struct(
-        *[F.col(c) for c in cols if c != "dw_end_date"],
-        F.when(F.col("__same"), F.col("dw_end_date")).otherwise(day).alias("dw_end_date")))
+    ended = (F.when(F.col(KEY).isNull(), F.raise_error(F.lit("snapshot keys must be unique and non-NULL")))
+             .when(F.col("__same"), F.col("dw_end_date")).otherwise(day))
+    kept = F.when(F.col("__version"), F.struct(
+        *[F.col(c) for c in cols if c != "dw_end_date"], ended.alias("dw_end_date")))
     opened = F.when((F.col("__rn") == 1) & exists & (F.col("__any_same") == 0), F.struct(
         F.col(KEY), *[snap[c].alias(c) for c in HISTORY_TRACKED],
         day.alias("dw_beg_date"), open_end_date().alias("dw_end_date")))
@@ -176,7 +178,7 @@ def business_history_from_dimension_job(spark: SparkSession, data_dir: str, labe
     history for one day: rewind, close changed or vanished versions, open new
     ones (written as a new snapshot)."""
     hist = read_table(spark, data_dir, "biz_dim_hist")
-    snap = dimension_snapshot(business_dimension(dimension_inputs(spark, data_dir)))
+    snap = dimension_snapshot(business_dimension(dimension_inputs(spark, data_dir, upto=label)))
     table = history_table(spark, new_work_dir(spark, "business_history"))
     path = table.write(scd2_apply(hist, snap, [KEY], HISTORY_TRACKED, label_to_date(label)), label)
     return table.read_path(path)

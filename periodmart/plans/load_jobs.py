@@ -113,9 +113,9 @@ def period_delete_job(spark: SparkSession, data_dir: str, single: str = "2019031
 
 
 def ods_period_scan_job(spark: SparkSession, data_dir: str, period: str = "20190315") -> DataFrame:
-    """Load the raw orders into the partitioned ODS table and read one period
-    (only that partition is scanned)."""
-    orders = read_table(spark, data_dir, "biz_order")
+    """Load one period of the raw orders into the partitioned ODS table and read
+    it there. The period filter reaches both scans; other periods are not read."""
+    orders = read_table(spark, data_dir, "biz_order").where(F.col("etl_time") == period)
     table = _warehouse(spark, "ods_scan").period_table("ods_biz_order", BIZ_ORDER)
     backfill_periods(table, orders, stamp=False)
     return table.scan_period(period)
@@ -182,7 +182,7 @@ def run_period(spark: SparkSession, wh: Warehouse, data_dir: str, period: str) -
 
     Returns one row per step with its target and row count.
     """
-    inputs = dimension_inputs(spark, data_dir)
+    inputs = dimension_inputs(spark, data_dir, upto=period)
     summary = []
     orders_dwd = wh.snapshot_table("dwd", "biz_order", detail_schema(inputs.orders.schema))
     fail_on_gap(orders_dwd.labels(), inputs.orders, period)
@@ -203,7 +203,7 @@ def run_period(spark: SparkSession, wh: Warehouse, data_dir: str, period: str) -
     summary.append(("keyless_load", "dwd_biz_order_his", his_dwd.scan_period(period).count()))
 
     inputs.orders = orders_dwd.read_path(keyed_path)
-    inputs.order_his = his_dwd.read()
+    inputs.order_his = his_dwd.read().where(F.col("etl_time") <= period)
     staging = wh.snapshot_table("dim", "business_staging", BUSINESS_DIMENSION)
     dim = staging.read_path(staging.write(business_dimension(inputs), period))
     summary.append(("dimension", "business_staging", dim.count()))

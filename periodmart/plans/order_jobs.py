@@ -17,7 +17,7 @@ from periodmart.functions.scalars import (DEFAULT_INDUSTRY_NAME, DEFAULT_INDUSTR
                                           package_label, pad_item_code, partner_code, resolve_price,
                                           version_flag, with_default)
 from periodmart.operators.relational import (groups_all_match, latest_delivery, latest_per_key,
-                                             live_orders, live_rows, max_per_key, top_k, union_all)
+                                             live_orders, live_rows, max_per_key, spread_join, top_k, union_all)
 from periodmart.plans.dimension import (SITE_COLUMNS, current_orders, latest_completed, latest_industry,
                                         latest_product_line, latest_site, latest_work)
 from periodmart.session import read_table
@@ -205,7 +205,7 @@ def business_reactivation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     his = live_rows(read_table(spark, data_dir, "biz_order_his"), nonzero=["edition"])
     last = max_per_key(his.where(F.col("buid").isNotNull()), "buid", "delete_time", "last_delete_time")
     last = last.where(F.col("last_delete_time").isNotNull())
-    back = orders.join(last, "buid").where(F.col("act") > F.col("last_delete_time"))
+    back = spread_join(orders, last, "buid", "act", F.col("act") > F.col("last_delete_time"))
     return back.groupBy("buid", "last_delete_time").agg(
         F.count_distinct("id").alias("returned_orders"),
         F.max("act").alias("last_return"))

@@ -161,9 +161,11 @@ def test_history_from_dimension(spark, sf_small):
     assert _rows(scd2_rewind(out, p)) == _rows(rewound)
     opened = out.where(F.col("dw_beg_date") == p)
     assert opened.groupBy("buid").count().where("count > 1").count() == 0
-    dim_keys = {r["buid"] for r in business_dimension(dimension_inputs(spark, sf_small)).select("buid").collect()}
+    # The day's snapshot is the dimension as of that day: later deliveries don't change it.
+    inputs = dimension_inputs(spark, sf_small, upto="20190313")
+    dim_keys = {r["buid"] for r in business_dimension(inputs).select("buid").collect()}
     open_keys = {r["buid"] for r in out.where(F.col("dw_end_date") == OPEN).select("buid").collect()}
-    assert dim_keys <= open_keys
+    assert dim_keys == open_keys
     # Open versions of businesses missing from the dimension were closed on the day.
     stale = out.where((F.col("dw_end_date") == OPEN) & (F.col("dw_beg_date") < p)).select("buid").collect()
     assert {r["buid"] for r in stale} <= dim_keys
@@ -182,3 +184,11 @@ def test_day_step_equals_snapshot_then_apply(spark, odd_tables):
                           list(HISTORY_TRACKED), p)
         composed = spark.createDataFrame(step.collect(), composed.schema)
         assert _rows(fused) == _rows(composed)
+
+
+def test_open_version_without_business_fails_the_day(spark, sf_small):
+    orders, his = read_table(spark, sf_small, "biz_order"), read_table(spark, sf_small, "biz_order_his")
+    history = spark.createDataFrame(
+        [(None, "c", None, None, None, None, None, date(2019, 1, 1), date(9999, 12, 31))], BIZ_DIM_HIST)
+    with pytest.raises(Exception, match="unique and non-NULL"):
+        apply_day(history, orders, his, "20190313").collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from periodmart.plans import dimension_jobs, history_jobs, load_jobs, order_jobs, quality_jobs
@@ -40,6 +42,20 @@ def test_dimension_plan(spark, sf_small):
     assert "ReadSchema: struct<id:bigint,buid:string,sms_id:string" in plan
 
 
+def test_orders_of_one_business_are_spread(spark, sf_small):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (order_jobs.orders_not_tombstoned_job, order_jobs.business_reactivation_job):
+            plan = _plan(job(spark, sf_small))
+            assert re.search(r"hashpartitioning\(buid#\d+, __part#\d+", plan), plan
+        orders, deletions = read_table(spark, sf_small, "biz_order"), read_table(spark, sf_small, "biz_order_his")
+        day = history_jobs.apply_day(read_table(spark, sf_small, "biz_dim_hist"), orders, deletions, "20190313")
+        assert "partial_max(__price" in _plan(day)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 @pytest.mark.parametrize("job", [
     quality_jobs.period_delivery_summary_job, quality_jobs.orphan_business_refs_job,
     history_jobs.history_interval_check_job, history_jobs.history_daily_open_count_job,
