@@ -1,6 +1,8 @@
 """Secret scans: candidates found by pattern, false positives removed by a random forest.
 
-Candidates are unbroken runs of key-like characters with a digit. The forest looks at a
+Candidates are unbroken runs of key-like characters with a digit, and, whatever their length
+and characters, values assigned to a credential's name, strings with an issuer's prefix and
+passwords in connection strings. The forest looks at a
 candidate's length and character transitions, at how much of it dictionary words cover, at
 the path of its document and at the words beside it. It learns from labelled findings:
 given ones, or those that plain rules are sure about (``rule_labels``).
@@ -20,8 +22,20 @@ from pyspark.sql import functions as F
 from periodmart.llm.common import written
 
 _KEY_CHARS = r"A-Za-z0-9+/_.@\-"
-#: At least 12 characters with a digit among them, and base64 padding.
-CANDIDATE = rf"(?<![{_KEY_CHARS}])(?=[A-Za-z+/_.@\-]*[0-9])[{_KEY_CHARS}]{{12,}}={{0,2}}"
+# A name's ending begins like a new word: authToken and auth_key are credentials, author is not.
+_CREDENTIAL = r"(?i:passw(?:or)?d|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential|auth)"
+_ASSIGNED = _CREDENTIAL + r"(?:[_\-A-Z0-9][\w\-]{0,30})?[\"']?\s{0,3}(?:=>|:=|=|:)\s{0,3}"
+_IN_URL = r"://[^\s:/@]{0,64}:"
+#: The first look back at one or two characters spares most places the long ones.
+CANDIDATE = "|".join([
+    rf"(?<=:)(?<={_IN_URL})[^\s/]+(?=@)",
+    r"(?<=\w:)(?<!(?i:mailto):)(?=[^\s/:@]*[0-9!#$%&*])[^\s/:@]+(?=@\w)",
+    rf"(?<=[\"'])(?<={_ASSIGNED}[\"'])[^\"'\r\n]+(?=[\"'])",
+    rf"(?<=[=:>]\s{{0,3}})(?<={_ASSIGNED})[^\s\"'=:>][^\s\"']*(?<![.,;)])",
+    rf"(?<![{_KEY_CHARS}])(?:AKIA|ASIA|gh[pousr]_|xox[abprs]-|AIza)[A-Za-z0-9_\-]+",
+    # At least 12 characters with a digit among them, and base64 padding.
+    rf"(?<![{_KEY_CHARS}])(?=[A-Za-z+/_.@\-]*[0-9])[{_KEY_CHARS}]{{12,}}={{0,2}}",
+])
 #: Characters kept on either side of a candidate.
 BESIDE = 60
 #: Labelled findings that the forest is grown on, at most.
@@ -30,10 +44,9 @@ TRAINING_ROWS = 20_000
 DICTIONARY_SIGHTINGS = 3
 REPLACEMENT = "[secret removed]"
 
-_CREDENTIAL = r"(?i)(passw(or)?d|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential|auth)"
-_ASSIGNED = _CREDENTIAL + r"[\w-]*[\"']?\s*(=|:|=>|:=)\s*[\"']?$"
 _ISSUED = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_\-]{35})$"
 _PLAIN = r"@|^[0-9.+/_\-]+$|^v?[0-9]+(\.[0-9]+)+|^(www\.|[a-z0-9\-]+\.(com|org|net|example)\b)"
+_MAIL = r"^[\w.+\-]+@[\w\-]+(\.[\w\-]+)+$"
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|xxxx|test"
 
 FEATURES = (
@@ -55,7 +68,7 @@ def find_candidates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     ``position`` counts characters from 0. Null texts have no candidates.
     """
-    texts = documents.where(F.col(text).rlike("[0-9]")).select(
+    texts = documents.select(
         F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
         (F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")).alias("path"),
         F.regexp_extract_all(F.col(text), F.lit(CANDIDATE), F.lit(0)).alias("values"),
@@ -96,6 +109,10 @@ def finding_features(findings: DataFrame) -> DataFrame:
     covered = parts.join(dictionary, "word").groupBy("finding").agg(F.sum(F.char_length("word")).alias("covered"))
 
     value, length = F.col("value"), F.char_length("value").cast("double")
+    before, after = F.col("before"), F.col("after")
+    # A user's name before the password may be a candidate itself, so that only the colon is left.
+    in_url = before.rlike(r"(://[^\s/@]*|\w|^):$") & after.startswith("@")
+    given = before.rlike(_ASSIGNED + "[\"']?$") | in_url
     near = F.concat(F.right("before", F.lit(30)), F.lit(" "), F.left("after", F.lit(30)))
     return findings.join(covered, "finding", "left").withColumns({
         "length": length,
@@ -104,11 +121,11 @@ def finding_features(findings: DataFrame) -> DataFrame:
         "distinct_share": F.size(F.array_distinct(F.split(value, ""))) / length,
         "transitions": (_count(value, "[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+") - 1) / length,
         "word_cover": F.coalesce("covered", F.lit(0)) / length,
-        "mail_or_host": _flag(value.rlike(_PLAIN)),
+        "mail_or_host": _flag(value.rlike(_PLAIN) & (~given | value.rlike(_MAIL) | ~value.contains("@"))),
         "path_depth": _count(F.col("path"), "/").cast("double"),
         "sample_path": _flag(F.col("path").rlike(r"(?i)(^|[/_.\-])(tests?|examples?|fixtures?|samples?|docs?)([/_.\-]|$)")),
         "credential_before": _flag(F.right("before", F.lit(30)).rlike(_CREDENTIAL)),
-        "assigned": _flag(F.col("before").rlike(_ASSIGNED)),
+        "assigned": _flag(given),
         "quoted": _flag(F.col("before").rlike("[\"'`]$")),
         "placeholder_beside": _flag(near.rlike(_PLACEHOLDER)),
     }).drop("covered")
@@ -119,11 +136,13 @@ def rule_labels(features: DataFrame) -> DataFrame:
 
     Sure secrets have an issuer's format, or are assigned to a credential's name. Sure
     false positives are addresses, hosts, plain numbers, placeholders, and values made
-    mostly of dictionary words.
+    mostly of dictionary words. Assigned numbers and assigned plain words can be either.
     """
+    assigned = F.col("assigned") > 0
     harmless = (F.col("mail_or_host") > 0) | F.col("value").rlike(_PLACEHOLDER) | (F.col("word_cover") > 0.6)
-    secret = F.col("value").rlike(_ISSUED) | (F.col("assigned") > 0)
-    return features.withColumn("label", F.when(harmless, 0.0).when(secret, 1.0))
+    either = assigned & F.col("value").rlike(r"^([0-9]+|\p{L}\p{Ll}*)$")
+    issued = F.col("value").rlike(_ISSUED)
+    return features.withColumn("label", F.when(issued, 1.0).when(either, None).when(harmless, 0.0).when(assigned, 1.0))
 
 
 def scan(documents: DataFrame, labelled: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text",
