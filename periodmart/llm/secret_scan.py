@@ -38,8 +38,6 @@ CANDIDATE = "|".join([
 ])
 #: Characters kept on either side of a candidate.
 BESIDE = 60
-#: Labelled findings that the forest is grown on, at most.
-TRAINING_ROWS = 20_000
 #: Findings beside which a word must stand to count as a dictionary word.
 DICTIONARY_SIGHTINGS = 3
 REPLACEMENT = "[secret removed]"
@@ -152,18 +150,26 @@ def scan(documents: DataFrame, labelled: DataFrame | None = None, doc_id: str =
     ``labelled`` holds findings with ``FEATURES`` and ``label`` 0 or 1; without it, those
     that ``rule_labels`` is sure about are learned from. If the labelled findings are all
     of one class there is nothing to tell apart: every candidate scores as that class, or
-    0 if there are none.
+    0 if there are none. All labelled findings are learned from. Equal ones weigh the
+    logarithm of their number, so that copies don't outweigh other shapes, and both
+    classes weigh the same.
     """
     findings = written(find_candidates(documents, doc_id, text, path), "secret-candidates")
     features = written(rule_labels(finding_features(findings)), "secret-features")
-    known = (labelled if labelled is not None else features).where("label in (0, 1)").select(*FEATURES, "label")
-    sample = written(known.orderBy(F.xxhash64(*FEATURES)).limit(TRAINING_ROWS), "labelled-findings")
-    classes = [r["label"] for r in sample.select("label").distinct().collect()]
+    known = (labelled if labelled is not None else features).where("label in (0, 1)")
+    shapes = known.groupBy(*FEATURES, F.col("label").cast("double").alias("label")).agg(F.log2(F.count("*") + 1).alias("_weight"))
+    shapes = written(shapes.sortWithinPartitions(*FEATURES, "label"), "labelled-findings")
+    classes = {r["label"]: r["total"] for r in shapes.groupBy("label").agg(F.sum("_weight").alias("total")).collect()}
     if len(classes) < 2:
-        scored = features.withColumn("score", F.lit(classes[0] if classes else 0.0))
+        scored = features.withColumn("score", F.lit(next(iter(classes), 0.0)))
     else:
-        forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=17, labelCol="label", featuresCol="_x", probabilityCol="_p")
-        model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="_x"), forest]).fit(sample)
+        share = sum(classes.values()) / 2 / F.when(F.col("label") > 0, classes[1.0]).otherwise(classes[0.0])
+        forest = RandomForestClassifier(
+            numTrees=20, maxDepth=6, seed=17, labelCol="label", featuresCol="_x", probabilityCol="_p", weightCol="_weight"
+        )
+        model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="_x"), forest]).fit(
+            shapes.withColumn("_weight", F.col("_weight") * share)
+        )
         scored = model.transform(features).withColumn("score", F.get(vector_to_array("_p"), 1))
     return scored.select(*findings.columns, "score", (F.col("score") >= 0.5).alias("is_secret"))
 
