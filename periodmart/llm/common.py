@@ -51,6 +51,11 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written with a unique ``_row`` per row, which stays the same in every later read."""
+    return written(df.withColumn("_row", F.monotonically_increasing_id()), purpose)
+
+
 def hashed_sample(df: DataFrame, row_id: str, rows: int) -> DataFrame:
     """At most ``rows`` rows, chosen by a hash of the id, so reruns agree."""
     return df.orderBy(F.xxhash64(row_id), row_id).limit(rows)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodmart.llm.common import ascii_lower, written
+from periodmart.llm.common import ascii_lower, with_row_key, written
 
 WINDOW = 10
 GRAM = 5
@@ -175,11 +175,12 @@ def contamination(
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no window with the benchmark, with all their columns.
 
-    Rows without an id can't be told apart by it and stay.
+    Every row is judged by its own text, whatever its id.
     """
-    hit = contamination(documents, benchmark, doc_id).where("n_hit > 0").select(F.col("doc_id").alias("_hit"))
-    hit = written(hit.distinct(), "contaminated-documents")
-    return documents.join(hit, documents[doc_id] == hit["_hit"], "left_anti")
+    rows = with_row_key(documents, "keyed-documents")
+    hit = contamination(rows, benchmark, "_row").where("n_hit > 0").select(F.col("doc_id").alias("_hit"))
+    hit = written(hit, "contaminated-documents")
+    return rows.join(hit, F.col("_row") == F.col("_hit"), "left_anti").select(*documents.columns)

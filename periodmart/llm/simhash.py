@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodmart.llm.common import written
+from periodmart.llm.common import with_row_key, written
 from periodmart.llm.components import components
 
 SEED = 42
@@ -177,12 +177,17 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3, d
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3, doc_id: str = "doc_id") -> DataFrame:
-    """Keep the document with the smallest id of each group, with all its columns.
+    """Keep one row of each group, that with the smallest id, with all its columns.
 
-    Rows that share an id are one document. Rows without an id can't be told apart by
-    it and stay.
+    Rows are told apart by a key of their own: repeated rows and rows without an id are
+    reduced like others, and different texts that share an id are judged each by itself.
     """
-    groups = near_duplicates(documents, shingle, distance, doc_id)
-    more = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_again")).distinct()
-    more = written(more, "near-duplicates")
-    return documents.join(more, documents[doc_id] == more["_again"], "left_anti")
+    rows = with_row_key(documents, "keyed-documents")
+    groups = near_duplicates(rows, shingle, distance, "_row").select(F.col("doc_id").alias("_member"), "component_id")
+    first = F.min(F.struct(F.col("_id").isNull(), "_id", "_row"))["_row"]
+    kept = (
+        groups.join(rows.select("_row", F.col(doc_id).alias("_id")), F.col("_member") == F.col("_row"))
+        .groupBy("component_id").agg(first.alias("_kept")).select("_kept")
+    )
+    kept = written(kept, "kept-documents")
+    return rows.join(kept, F.col("_row") == F.col("_kept"), "left_semi").select(*documents.columns)
