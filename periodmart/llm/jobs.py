@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodmart.llm import (
-    captures, decontamination, language_id, language_model, neighbours, packing, quality, secret_scan, simhash, toxicity,
+    captures, decontamination, jaccard_join, language_id, language_model, lexical_search, manifest, neighbours, packing, quality,
+    secret_scan, simhash, toxicity,
 )
-from periodmart.llm.common import fold
+from periodmart.llm.common import ascii_lower, fold
 from periodmart.session import new_work_dir, read_table
 
 
@@ -98,3 +99,31 @@ def capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
         page("capture.record_id").alias("page_id"), "capture.payload_bytes", "capture.payload_digest",
         "capture.record_type", page("capture.refers_to").alias("refers_to"), "capture.target_uri",
     )
+
+
+def similar_document_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word sequences."""
+    return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of ``documents`` by language, each document's proof, and a check of it
+    with every third document changed."""
+    documents = read_table(spark, data_dir, "documents")
+
+    def leaf(text: Column) -> Column:
+        return manifest.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    changed = F.when(fold(F.col("doc_id"), 3) == 0, ascii_lower(F.col("text"))).otherwise(F.col("text"))
+    rows = documents.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), leaf(changed).alias("presented"))
+    built = manifest.build_manifest(rows, "lang", "doc_id")
+    proved = manifest.prove(built).withColumn("root", F.lit(built.root))
+    folded = manifest.folded_root(F.col("presented"), F.col("path"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def lexical_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
