@@ -7,8 +7,9 @@ only among such prefixes, rare n-grams first. Where a document's prefix runs thr
 lists of documents, it is lengthened, and partners must then share more of it before their
 whole sets are compared.
 
-1. N-grams that occur in one document only are dropped, and with them every document left
-   with too few to have a partner. Each set is then moved once more, not once per partner.
+1. A first pass over a quarter of the n-grams, the lowest by hash, finds the documents that
+   can have a partner. Of their n-grams a second pass keeps those in more than one document.
+   Each set is then moved as a whole, not once per partner.
 2. Documents whose shortest prefixes meet form a neighbourhood, by one link per n-gram.
 3. Each neighbourhood is joined in one task; a large one is cut into slices, which share a
    few documents. What these leave outside the main group meets every slice again.
@@ -25,20 +26,24 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from periodmart.llm.common import written
 from periodmart.llm.components import components
 
-#: Text bytes whose n-grams are counted together in one task.
-BUCKET_BYTES = 16 << 20
+#: N-grams that are counted together in one task.
+BUCKET = 2 << 20
+#: Bits of the filter that leads the second pass to the documents found by the first. However
+#: many there are, it stays this large; a full filter lets more documents through.
+_FILTER_BITS = 1 << 26
 #: N-grams gathered from documents before they are sent on.
 _CHUNK = 2 << 20
 #: N-grams in more documents than this are all equally common.
 _COMMON = 100_000
 #: N-grams joined in one task, and documents that all slices of a neighbourhood share.
-TOGETHER = 4 << 20
+TOGETHER = 1 << 17
 _SHARED = 16
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
@@ -87,11 +92,26 @@ def _rows(count: int, schema: pa.Schema, **columns) -> pa.RecordBatch:
 
 _PACKED = {"bucket": pa.int64(), "doc": pa.int64(), "rows": pa.binary(), "low": pa.binary(), "high": pa.binary(),
            "digest": pa.binary(), "size": pa.int64()}
-_GRAMS = {"doc": pa.int64(), "gram": pa.int64(), "docs": pa.int32(), "digest": pa.binary(), "size": pa.int64()}
+_GRAMS = {"doc": pa.int64(), "gram": pa.int64(), "shared": pa.int64(), "digest": pa.binary(), "size": pa.int64()}
 
 
-def _gathered(buckets: int, size: int):
-    """A function that turns texts into one row per document and packed n-grams per bucket."""
+def _more(size):
+    """How many n-grams beyond the shortest prefix the first pass reads."""
+    return np.maximum(1, size // 10)
+
+
+def _gathered(buckets: int, size: int, percent: int, wanted: Broadcast | None = None):
+    """A function that turns texts into one row per document and packed n-grams per bucket.
+
+    Without ``wanted``, the n-grams of each set's prefix by hash; else all n-grams of the
+    sets that this filter holds.
+    """
+
+    def sent(grams: np.ndarray, digest: bytes) -> np.ndarray:
+        if wanted is None:
+            return grams[: len(grams) - _needed(len(grams), percent) + _more(len(grams))]
+        bit = int.from_bytes(digest[:8], "big") % _FILTER_BITS
+        return grams if wanted.value[bit >> 6] >> np.uint64(bit & 63) & np.uint64(1) else grams[:0]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, hashes, schema = TaskContext.get().partitionId() << 38, _WordHashes(), None
@@ -106,7 +126,8 @@ def _gathered(buckets: int, size: int):
             if held:
                 grams = np.concatenate(sets)
                 row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-                bucket = ((grams >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+                # Bits 16 to 47 choose the bucket, which then stands for those not sent, from bit 47 down.
+                bucket = ((grams >> np.uint64(16) & np.uint64(0xFFFFFFFF)) * np.uint64(buckets)) >> np.uint64(32)
                 order = np.argsort(bucket, kind="stable")
                 grams, row = grams[order], row[order]
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
@@ -115,7 +136,7 @@ def _gathered(buckets: int, size: int):
                     part = slice(cuts[b], cuts[b + 1])
                     yield _rows(1, schema, bucket=[b], doc=[base], rows=[np.diff(row[part], prepend=0).astype("<u2").tobytes()],
                                 low=[grams[part].astype("<u4").tobytes()],
-                                high=[(grams[part] >> np.uint64(32)).astype("<u2").tobytes()])
+                                high=[(grams[part] >> np.uint64(48)).astype("<u2").tobytes()])
             base += 1 << 16
             held = 0
             docs.clear(), sets.clear(), seen.clear()
@@ -130,8 +151,8 @@ def _gathered(buckets: int, size: int):
                     digest = xxhash.xxh3_128_digest(grams.tobytes())
                     place = seen.setdefault(digest, len(sets))
                     if place == len(sets):  # equal sets of a chunk are sent once
-                        sets.append(grams)
-                        held += len(grams)
+                        sets.append(sent(grams, digest))
+                        held += len(sets[-1])
                     docs.append((doc_id, place, digest, len(grams)))
                     if held >= _CHUNK or len(sets) == 1 << 16 or len(docs) == 1 << 18:
                         yield from flush()
@@ -152,52 +173,62 @@ def _repeated(grams: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return grams[many], docs[many], counts[many]
 
 
-def _without_single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by bucket, the documents and every n-gram of more than one of them.
+def _without_single(counts: bool):
+    """A function that returns, of rows sorted by bucket, the documents and every n-gram in more
+    than one of them, or only how many such n-grams each document has.
 
-    What is held stays small also for an n-gram of very many documents: beyond ``_COMMON``
-    its entries leave at once.
+    An n-gram's leading bits tell how common it is, so rare ones come first in order. What is
+    held stays small also for an n-gram of very many documents: beyond ``_COMMON`` its entries
+    leave at once.
     """
     none = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    bucket, held, grams, docs, common, schema = None, 0, [], [], none[0], None
 
-    def out(gram: np.ndarray, doc: np.ndarray, count) -> pa.RecordBatch:
+    def out(schema: pa.Schema, bucket: int, gram: np.ndarray, doc: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
+        if counts:
+            doc, shared = np.unique(doc, return_counts=True)
+            return _rows(len(doc), schema, doc=doc, shared=shared)
         gram = gram + np.uint64(bucket * int(_ODD[0]) % (1 << 64))  # apart from those of other buckets
-        return _rows(len(gram), schema, doc=doc, gram=gram.view(np.int64), docs=np.broadcast_to(count, len(gram)))
-
-    def settle(last: bool) -> Iterator[pa.RecordBatch]:
-        nonlocal common, held
-        gram, doc = np.concatenate([none[0], *grams]), np.concatenate([none[1], *docs])
-        grams.clear(), docs.clear()
-        found, owner, count = _repeated(gram, doc)
-        common = np.concatenate([common, np.unique(found[count >= _COMMON])])
-        known = np.isin(gram, common)
-        yield out(gram[known], doc[known], _COMMON)
-        if last:
-            rare = ~np.isin(found, common)
-            yield out(found[rare], owner[rare], count[rare])
-        else:
-            grams.append(gram[~known]), docs.append(doc[~known])
-        held = 0
-
-    for batch in batches:
-        schema = schema or pa.schema({**_GRAMS, "doc_id": batch.schema.field("doc_id").type})
-        packed, people = batch.filter(batch["size"].is_null()), batch.filter(batch["size"].is_valid())
-        if people.num_rows:
-            yield _rows(people.num_rows, schema, **{c: people[c] for c in ("doc", "doc_id", "digest", "size")})
-        for row in packed.select(["bucket", "doc", "rows", "low", "high"]).to_pylist():
-            if row["bucket"] != bucket:
-                if bucket is not None:
-                    yield from settle(True)
-                bucket, common = row["bucket"], none[0]
-            high = np.frombuffer(row["high"], "<u2").astype(np.uint64) << np.uint64(32)
-            grams.append(np.frombuffer(row["low"], "<u4").astype(np.uint64) | high)
-            docs.append(row["doc"] + np.cumsum(np.frombuffer(row["rows"], "<u2"), dtype=np.int64))
-            held += len(high)
-            if held > 4 * _CHUNK:
-                yield from settle(False)
-    if bucket is not None:
-        yield from settle(True)
+        gram = (np.frexp(docs)[1].astype(np.uint64) << np.uint64(58)) | (gram >> np.uint64(6))
+        return _rows(len(gram), schema, doc=doc, gram=gram.view(np.int64))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, held, grams, docs, common, schema = None, 0, [], [], none[0], None
+
+        def settle(last: bool) -> Iterator[pa.RecordBatch]:
+            nonlocal common, held
+            gram, doc = np.concatenate([none[0], *grams]), np.concatenate([none[1], *docs])
+            grams.clear(), docs.clear()
+            found, owner, count = _repeated(gram, doc)
+            common = np.concatenate([common, np.unique(found[count >= _COMMON])])
+            known = np.isin(gram, common)
+            yield out(schema, bucket, gram[known], doc[known], np.full(known.sum(), _COMMON))
+            if last:
+                rare = ~np.isin(found, common)
+                yield out(schema, bucket, found[rare], owner[rare], count[rare])
+            else:
+                grams.append(gram[~known]), docs.append(doc[~known])
+            held = 0
+
+        for batch in batches:
+            schema = schema or pa.schema({**_GRAMS, "doc_id": batch.schema.field("doc_id").type})
+            packed, people = batch.filter(batch["size"].is_null()), batch.filter(batch["size"].is_valid())
+            if people.num_rows:
+                yield _rows(people.num_rows, schema, **{c: people[c] for c in ("doc", "doc_id", "digest", "size")})
+            for row in packed.select(["bucket", "doc", "rows", "low", "high"]).to_pylist():
+                if row["bucket"] != bucket:
+                    if bucket is not None:
+                        yield from settle(True)
+                    bucket, common = row["bucket"], none[0]
+                high = np.frombuffer(row["high"], "<u2").astype(np.uint64) << np.uint64(32)
+                grams.append(np.frombuffer(row["low"], "<u4").astype(np.uint64) | high)
+                docs.append(row["doc"] + np.cumsum(np.frombuffer(row["rows"], "<u2"), dtype=np.int64))
+                held += len(high)
+                if held > 4 * _CHUNK:
+                    yield from settle(False)
+        if bucket is not None:
+            yield from settle(True)
+
+    return keep
 
 
 def linked(sets: list[np.ndarray], sizes: np.ndarray, percent: int, probes: np.ndarray | None = None,
@@ -325,52 +356,67 @@ def similar_documents(documents: DataFrame, ngram: int = 4, percent: int = 85, d
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = dict(rows.dtypes)["doc_id"]
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, -(-total // BUCKET_BYTES))
-    packed = rows.mapInArrow(
-        _gathered(buckets, ngram), f"bucket long, doc long, rows binary, low binary, high binary, digest binary, size long, doc_id {id_type}"
-    )
-    packed = packed.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-    common = packed.mapInArrow(_without_single, f"doc long, gram long, docs int, digest binary, size long, doc_id {id_type}")
-
-    # One row per set and chunk of documents; sets with too few shared n-grams are dropped.
+    packed = f"bucket long, doc long, rows binary, low binary, high binary, digest binary, size long, doc_id {id_type}"
+
+    def shared_grams(count: int, counts: bool, wanted: Broadcast | None = None) -> DataFrame:
+        buckets = max(1, -(-count // BUCKET))
+        dealt = rows.mapInArrow(_gathered(buckets, ngram, percent, wanted), packed).repartition(buckets, "bucket")
+        return dealt.sortWithinPartitions("bucket").mapInArrow(
+            _without_single(counts), f"doc long, gram long, shared long, digest binary, size long, doc_id {id_type}"
+        )
+
+    # Sets that share enough of their prefix by hash with others, as bits of a filter.
+    length = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    needed = F.ceil(F.col("size") * percent / 100)
+    first = shared_grams(length // 20, True).groupBy("doc").agg(
+        F.max("digest").alias("digest"), F.max("size").alias("size"), F.sum("shared").alias("shared")
+    ).where(F.col("shared") >= F.greatest(F.lit(1), F.floor(needed / 10)))
+    bit = F.pmod(F.conv(F.hex(F.substring("digest", 1, 8)), 16, 10).cast("decimal(20,0)"), F.lit(_FILTER_BITS)).cast("long")
+    found = written(first.select("size", bit.alias("bit")), "partnered-sets")
+    words = found.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toPandas()
+    wanted = np.zeros(_FILTER_BITS >> 6, dtype=np.uint64)
+    wanted[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    wanted = rows.sparkSession.sparkContext.broadcast(wanted)
+
+    # One row per set and chunk of documents, with n-grams if enough of them are shared.
     enough = F.count("gram") >= F.greatest(F.ceil(F.max("size") * percent / 100), F.lit(1))
-    grams = F.sort_array(F.collect_list(F.when(F.col("gram").isNotNull(), F.struct("docs", "gram"))))
-    sets = written(common.groupBy("doc").agg(
+    sets = written(shared_grams(found.agg(F.sum("size")).first()[0] or 0, False, wanted).groupBy("doc").agg(
         F.max("digest").alias("digest"), F.max("size").alias("size"),
         F.collect_list(F.when(F.col("size").isNotNull(), F.struct("doc_id"))).alias("members"),
-        F.when(enough, F.transform(grams, lambda g: g["gram"])).alias("grams"),
+        F.when(enough, F.sort_array(F.collect_list("gram"))).alias("grams"),
     ), "ngram-sets")
     first = written(sets.where("size > 0").groupBy("digest").agg(F.min("doc").alias("first")), "distinct-sets")
-    kept = sets.where("grams is not null").join(first.select(F.col("first").alias("doc")), "doc", "left_semi")
 
     # Neighbourhoods: sets that meet in the shortest prefix of both.
-    least = F.ceil(F.col("size") * percent / 100).cast("int")
-    prefix = kept.select("doc", F.explode(F.slice("grams", 1, F.size("grams") - least + 1)).alias("gram"))
-    prefix = written(prefix, "prefixes")
-    heads = prefix.groupBy("gram").agg(F.min("doc").alias("b"), F.count("*").alias("docs")).where("docs > 1")
-    areas = components(prefix.join(heads, "gram").select(F.col("doc").alias("a"), "b"))
-    near = kept.join(areas.select(F.col("node").alias("doc"), F.col("root").alias("area")), "doc").withColumn("group", F.col("doc"))
-    weights = near.groupBy("area").agg(_parts(F.sum(F.size("grams"))).alias("parts"))
-    near = written(near.join(weights, "area").select("area", "parts", "doc", "size", "grams", "group"), "neighbourhoods")
+    least = needed.cast("int")
+    kept = sets.where("grams is not null").select("doc", "size", "grams")
+    prefix = kept.select("doc", F.size("grams").alias("weight"), F.slice("grams", 1, F.size("grams") - least + 1).alias("grams"))
+    prefix = written(prefix.join(first.select(F.col("first").alias("doc")), "doc", "left_semi"), "prefixes")
+    entries = prefix.select("doc", F.explode("grams").alias("gram"))
+    heads = entries.groupBy("gram").agg(F.min("doc").alias("b"), F.count("*").alias("docs")).where("docs > 1")
+    areas = components(entries.join(heads, "gram").select(F.col("doc").alias("a"), "b")).select(F.col("node").alias("doc"), F.col("root").alias("area"))
+    areas = written(areas.join(prefix.select("doc", "weight"), "doc"), "neighbourhoods")
+    weights = areas.groupBy("area").agg(_parts(F.sum("weight")).alias("parts"))
+    areas = written(areas.join(weights, "area").select("doc", "area", "parts"), "neighbourhoods")
+    near = kept.join(areas, "doc").withColumn("group", F.col("doc"))
 
     own = F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int")
-    large = near.where("parts > 1")
-    all_probe = F.lit(True).alias("probe")
     dealt = near.withColumn("part", own)
+    large = areas.where("parts > 1")
     several = not large.isEmpty()
     if several:
-        shared = large.select("area", "doc").withColumn("turn", F.pmod(F.xxhash64("doc", F.lit(1)), F.lit(_SHARED)))
-        shared = shared.groupBy("area", "turn").agg(F.min("doc").alias("doc")).select("doc")
-        spread = large.join(shared, "doc", "left_semi").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        dealt = dealt.unionByName(spread)
-    links = written(_joined(dealt.select("*", all_probe), percent), "links")
+        turn = F.pmod(F.xxhash64("doc", F.lit(1)), F.lit(_SHARED))
+        shared = large.groupBy("area", turn).agg(F.min("doc").alias("doc"), F.max("parts").alias("parts"))
+        places = F.concat(F.array(own), F.when(F.col("_all"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array()))
+        marked = areas.join(shared.select("doc", F.lit(True).alias("_all")), "doc", "left")
+        dealt = kept.join(marked, "doc").withColumn("group", F.col("doc")).withColumn("part", F.explode(F.array_distinct(places)))
+    links = written(_joined(dealt.withColumn("probe", F.lit(True)), percent), "links")
     groups = components(links)
     if several:
         # What lies outside a neighbourhood's main group meets all its slices.
-        now = large.drop("group").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+        now = large.join(groups.withColumnRenamed("node", "doc"), "doc", "left").join(prefix.select("doc", "weight"), "doc")
         now = written(now.withColumn("group", F.coalesce("root", "doc")).drop("root"), "sliced")
-        sizes = now.groupBy("area", "group").agg(F.count("*").alias("docs"), F.sum(F.size("grams")).alias("weight"))
+        sizes = now.groupBy("area", "group").agg(F.count("*").alias("docs"), F.sum("weight").alias("weight"))
         main = sizes.groupBy("area").agg(F.max_by("group", F.struct("docs", "group")).alias("main"), F.sum("weight").alias("weight"),
                                          F.max_by("weight", F.struct("docs", "group")).alias("inside"))
         main = main.select("area", "main", _parts(F.col("weight") - F.col("inside")).alias("outer")).where("outer > 0")
@@ -379,8 +425,8 @@ def similar_documents(documents: DataFrame, ngram: int = 4, percent: int = 85, d
         every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         probes = outside.withColumn("j", every).withColumn("probe", F.lit(True))
         others = both.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("outer") - 1))).withColumn("j", own).withColumn("probe", F.lit(False))
-        again = probes.unionByName(others).withColumn("part", F.col("i") * F.col("parts") + F.col("j"))
-        links = links.unionByName(_joined(again, percent))
+        again = probes.unionByName(others).select("doc", "area", "group", "probe", (F.col("i") * F.col("parts") + F.col("j")).alias("part"))
+        links = links.unionByName(_joined(kept.join(again, "doc"), percent))
         groups = components(links)
 
     named = first.join(groups.select(F.col("node").alias("first"), "root"), "first", "left").select("digest", F.coalesce("root", "first").alias("root"))
