@@ -60,6 +60,12 @@ def day_labels(first: str, last: str) -> list[str]:
     return [date_to_label(start + timedelta(days=i)) for i in range((end - start).days + 1)]
 
 
+def month_labels(first: str, last: str) -> list[str]:
+    """All month labels from ``first`` to ``last`` inclusive, across year ends."""
+    start, end = (int(label[:4]) * 12 + int(label[4:6]) - 1 for label in (first, last))
+    return [f"{m // 12:04d}{m % 12 + 1:02d}" for m in range(start, end + 1)]
+
+
 def previous_day_label(label: str) -> str:
     return date_to_label(label_to_date(label) - timedelta(days=1))
 

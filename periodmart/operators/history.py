@@ -159,7 +159,50 @@ def interval_problems(history: DataFrame, key: str = "buid", beg: str = BEG,
     out = counts.join(disjoint, key, "left").select(
         key,
         F.col("open_versions").cast("bigint").alias("open_versions"),
-        (F.col("nonempty") * (F.col("nonempty") - 1) / 2
+        (F.expr("nonempty * (nonempty - 1) div 2")
          - F.coalesce(F.col("disjoint"), F.lit(0))).cast("bigint").alias("overlaps"),
         F.col("empty_versions").cast("bigint").alias("empty_versions"))
     return out.where((F.col("open_versions") > 1) | (F.col("overlaps") > 0) | (F.col("empty_versions") > 0))
+
+
+def collapse_runs(rows: DataFrame, keys: Sequence[str], day: str, tracked: Sequence[str], beg: str = BEG, end: str = END) -> DataFrame:
+    """Versions from one row per key and day: successive days with equal tracked values
+    (NULL equals NULL) form one, valid until the next begins; the last stays open.
+
+    Columns: keys, tracked, ``beg``, ``end`` and ``deliveries``, the rows of the version.
+    Days without a row neither end nor split a version; a value that returns later opens a
+    new one. One shuffle by key.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(day)
+    before = F.lag(F.struct(*tracked)).over(in_order)
+    numbered = rows.withColumn("__new", (~before.eqNullSafe(F.struct(*tracked))).cast("int")).withColumn(
+        "__version", F.sum("__new").over(in_order))
+    versions = numbered.groupBy(*keys, "__version").agg(
+        *[F.first(c).alias(c) for c in tracked], F.min(day).alias(beg), F.count(F.lit(1)).alias("deliveries"))
+    following = F.lead(beg).over(Window.partitionBy(*keys).orderBy("__version"))
+    return versions.withColumn(end, F.coalesce(following, open_end_date())).select(*keys, *tracked, beg, end, "deliveries")
+
+
+def daily_movements(history: DataFrame, value: str, key: str = "buid", beg: str = BEG, end: str = END) -> DataFrame:
+    """Per day on which anything changed: keys that ``joined`` or ``departed``, and present
+    keys whose greatest valid ``value`` rose (``upgraded``) or fell (``downgraded``).
+
+    A key's versions are first reduced to one per pair of dates, so what is gathered per
+    key is bounded by the calendar, not by its rows. Only days on which one of its versions
+    begins or ends are compared with the day before.
+    """
+    spans = history.where(F.col(beg) < F.col(end)).groupBy(key, beg, end).agg(F.max(value).alias("__value"))
+    spans = spans.groupBy(key).agg(F.collect_list(F.struct(F.col(beg).alias("b"), F.col(end).alias("e"), F.col("__value").alias("v"))).alias("__spans"))
+    edges = F.array_union(F.transform("__spans", lambda s: s["b"]), F.transform("__spans", lambda s: s["e"]))
+    days = spans.select("__spans", F.explode(edges).alias("stat_day")).where(F.col("stat_day") < open_end_date())
+
+    def valid(day: Column) -> Column:
+        return F.filter("__spans", lambda s: (s["b"] <= day) & (day < s["e"]))
+
+    both = days.select("stat_day", valid(F.date_sub("stat_day", 1)).alias("was"), valid(F.col("stat_day")).alias("now"))
+    was, now = F.size("was") > 0, F.size("now") > 0
+    old, new = (F.array_max(F.transform(c, lambda s: s["v"])) for c in ("was", "now"))
+    counts = both.groupBy("stat_day").agg(
+        F.count_if(now & ~was).alias("joined"), F.count_if(was & ~now).alias("departed"),
+        F.count_if(was & now & (new > old)).alias("upgraded"), F.count_if(was & now & (new < old)).alias("downgraded"))
+    return counts.where("joined + departed + upgraded + downgraded > 0")

@@ -14,9 +14,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from periodmart.functions.periods import day_labels, label_to_date, previous_day_label
+from periodmart.functions.periods import day_labels, label_to_date, period_date, previous_day_label
 from periodmart.functions.scalars import ne_value, open_end_date
-from periodmart.operators.history import (daily_open_counts, history_as_of, interval_problems,
+from periodmart.operators.history import (collapse_runs, daily_movements, daily_open_counts, history_as_of, interval_problems,
                                           scd2_apply, scd2_rewind)
 from periodmart.plans.dimension import business_dimension
 from periodmart.plans.dimension_jobs import dimension_inputs
@@ -200,7 +200,39 @@ def history_interval_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_problems(read_table(spark, data_dir, "biz_dim_hist"))
 
 
+def order_status_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which status each order had from when to when, from its daily deliveries. A day's
+    status is that of the order's latest update in the day's delivery."""
+    orders = read_table(spark, data_dir, "biz_order")
+    daily = orders.groupBy("id", "etl_time").agg(F.max(F.struct("update_time", "status"))["status"].alias("status"))
+    daily = daily.withColumn("day", period_date("etl_time"))
+    return collapse_runs(daily, ["id"], "day", ["status"])
+
+
+def business_movement_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses that joined, left, or changed to a dearer or cheaper package, per day."""
+    return daily_movements(read_table(spark, data_dir, "biz_dim_hist"), "order_price")
+
+
 # Cross-check SQL (DuckDB dialect).
+ORDER_STATUS_HISTORY_SQL = """
+with s as (select id, etl_time, status from biz_order qualify row_number() over (
+    partition by id, etl_time order by update_time desc nulls last, status desc nulls last) = 1),
+c as (select *, row_number() over w r, lag(status) over w p from s window w as (partition by id order by etl_time)),
+v as (select *, sum(case when r = 1 or status is distinct from p then 1 else 0 end) over (partition by id order by etl_time) n from c),
+g as (select id, any_value(status) status, strptime(min(etl_time), '%Y%m%d')::date dw_beg_date, count(*) deliveries, n from v group by id, n)
+select id, status, dw_beg_date, coalesce(lead(dw_beg_date) over (partition by id order by n), date '9999-12-31') dw_end_date, deliveries from g
+"""
+BUSINESS_MOVEMENT_REPORT_SQL = """
+with last as (select greatest(max(dw_beg_date), max(dw_end_date) filter (where dw_end_date < date '9999-12-31')) d from biz_dim_hist),
+days as (select unnest(generate_series((select min(dw_beg_date) from biz_dim_hist), (select d from last), interval 1 day))::date as d),
+s as (select buid, d, max(order_price) p from biz_dim_hist join days on dw_beg_date <= d and d < dw_end_date group by buid, d),
+m as (select coalesce(a.d, b.d + 1) stat_day, b.buid is null joined, a.buid is null departed, a.p > b.p up, a.p < b.p down
+  from s a full outer join s b on a.buid = b.buid and a.d = b.d + 1)
+select stat_day, count(*) filter (where joined) joined, count(*) filter (where departed) departed,
+  count(*) filter (where up) upgraded, count(*) filter (where down) downgraded
+from m where stat_day <= (select d from last) and (joined or departed or up or down) group by stat_day
+"""
 BUSINESS_HISTORY_REWIND_SQL = """
 select buid, city_name, industry_type, package_type, order_price, site_url, typt_hy_status, dw_beg_date,
   case when dw_end_date >= date '2019-03-13' then date '9999-12-31' else dw_end_date end dw_end_date

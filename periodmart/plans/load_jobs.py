@@ -6,7 +6,9 @@ checkpoint root and returns the resulting table as readers see it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodmart.functions.periods import label_to_date, previous_day_label
@@ -16,10 +18,10 @@ from periodmart.plans.dimension import business_dimension
 from periodmart.plans.dimension_jobs import dimension_inputs
 from periodmart.plans.history_jobs import KEY, dimension_snapshot
 from periodmart.plans.warehouse import (Warehouse, append_period, backfill_periods, bootstrap_keyed,
-                                        keyed_load, load_landing, replay_keyed, run_sql)
+                                        keyed_load, load_landing, replay_keyed, replay_periods, run_sql)
 from periodmart.session import new_work_dir, read_table
-from periodmart.sources.delimited import bad_fields, export_lines, raw_field, split_fields, typed_field, write_lines
-from periodmart.sources.landing import (folder_of, malformed_lines, period_of_file, ready_content,
+from periodmart.sources.delimited import bad_fields, export_lines, parse_fields, raw_field, split_fields, typed_field, write_lines
+from periodmart.sources.landing import (arrival_runs, folder_of, malformed_lines, period_of_file, ready_content,
                                         ready_data_files, split_lines)
 from periodmart.sources.schemas import (BIZ_DIM_HIST, BIZ_ORDER, BIZ_ORDER_DWD, BIZ_ORDER_HIS_DWD,
                                         BUSINESS_DIMENSION, HISTORY_TRACKED, PARTNER_FEED, PARTNER_ODS, STAT_MART,
@@ -90,6 +92,33 @@ def order_dwd_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_keyed(dwd, ods, FIRST_PERIOD, LAST_PERIOD)
 
 
+def same_attribute(old: DataFrame, new: DataFrame) -> Column:
+    """Rows of the same order and attribute, whatever the key's case and outer spaces."""
+    old_key, new_key = (F.lower(F.trim(rows["attr_key"])) for rows in (old, new))
+    return (old["order_id"] == new["order_id"]) & (old_key == new_key)
+
+
+def attribute_load_by_condition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every period of order attributes in order; a row replaces earlier ones of the
+    same order and attribute, as :func:`same_attribute` states it."""
+    attributes = read_table(spark, data_dir, "order_attr")
+    dwd = _warehouse(spark, "attribute_load").snapshot_table("dwd", "order_attr", detail_schema(attributes.schema))
+    return replay_keyed(dwd, attributes, FIRST_PERIOD, LAST_PERIOD, same_attribute)
+
+
+def partner_detail_by_second_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each landed partner file in the run of the second it was complete, and keep
+    every business's rows of its last run."""
+    wh = _warehouse(spark, "partner_by_second")
+    listing = read_table(spark, data_dir, "landing_files")
+    runs = arrival_runs(listing)
+    lines = split_lines(ready_content(listing)).join(runs, "path")
+    ods = wh.period_table("ods_partner_order", PARTNER_ODS)
+    ods.overwrite_periods(parse_fields(lines, "line", PARTNER_FEED, keep=["etl_time"]))
+    dwd = wh.snapshot_table("dwd", "partner_order", detail_schema(PARTNER_ODS))
+    return replay_periods(dwd, ods.read(), [r[0] for r in runs.select("etl_time").distinct().collect()], ["buid"])
+
+
 def order_his_dwd_append_job(spark: SparkSession, data_dir: str, reload: str = "20190315") -> DataFrame:
     """Load every period of the deletion log into the keyless detail table, then
     load one period again; returns the table (no period doubled)."""
@@ -178,17 +207,19 @@ def run_period(spark: SparkSession, wh: Warehouse, data_dir: str, period: str) -
     4. the dimension -> type-2 history for the period (one row per business:
        when ranking ties give a business several rows, the greatest tracked
        values are taken, so the merge's unique-key rule holds);
-    5. daily statistics refreshed from the period on.
+    5. daily statistics refreshed from the period on (a new mart also takes the days before).
 
     Returns one row per step with its target and row count.
     """
     inputs = dimension_inputs(spark, data_dir, upto=period)
     summary = []
     orders_dwd = wh.snapshot_table("dwd", "biz_order", detail_schema(inputs.orders.schema))
-    fail_on_gap(orders_dwd.labels(), inputs.orders, period)
+    landed = read_table(spark, data_dir, "landing_files")
+    delivered = [inputs.orders, inputs.order_his, ready_data_files(landed)]
+    fail_on_gap(orders_dwd.labels(), reduce(DataFrame.unionByName, [d.select("etl_time") for d in delivered]), period)
 
     partner = wh.period_table("ods_partner_order", PARTNER_ODS)
-    loaded = load_landing(partner, read_table(spark, data_dir, "landing_files"), [period])
+    loaded = load_landing(partner, landed, [period])
     summary.append(("landing_load", "ods_partner_order", partner.read().count()))
 
     if orders_dwd.latest(before=period) is None:
@@ -215,12 +246,17 @@ def run_period(spark: SparkSession, wh: Warehouse, data_dir: str, period: str) -
                          label_to_date(period))
     hist_path = history.write(applied, period)
     summary.append(("history_apply", "business_history", history.read_path(hist_path).count()))
+    merged = dim.where(F.col(KEY).isNotNull()).groupBy(KEY).count().where("count > 1").count()
 
     mart = wh.period_table("dm_order_stat", STAT_MART, "stat_time")
-    refresh_mart(mart, daily_order_stats(read_table(spark, data_dir, "biz_order")), period)
+    stats = daily_order_stats(read_table(spark, data_dir, "biz_order"))
+    if not mart.periods():
+        mart.append(stats.where(F.col("stat_time") < period))
+    refresh_mart(mart, stats, period)
     summary.append(("mart_refresh", "dm_order_stat", mart.read().count()))
 
-    rows = [(period, step, target, int(n), ",".join(loaded) if step == "landing_load" else None)
+    details = {"landing_load": ",".join(loaded), "history_apply": f"{merged} businesses had several dimension rows"}
+    rows = [(period, step, target, int(n), details.get(step))
             for step, target, n in summary]
     return spark.createDataFrame(
         rows, "period string, step string, target string, row_count bigint, detail string")
@@ -278,6 +314,17 @@ typed as (select
   from raw)
 select * from typed
 """
+ATTRIBUTE_LOAD_BY_CONDITION_SQL = """
+select *, 0 record_is_delete from order_attr a where not exists (select 1 from order_attr b where b.etl_time > a.etl_time
+  and b.order_id = a.order_id and lower(trim(b.attr_key, ' ')) = lower(trim(a.attr_key, ' ')))
+"""
+# The same lines, each with its file's run in place of the day in the file's name.
+PARTNER_DETAIL_BY_SECOND_SQL = "with loaded as (" + LANDING_FILE_LOAD_SQL.replace(
+    "select d.path,", "select strftime(greatest(d.modification_time, c.modification_time), '%Y%m%d%H%M%S') path,").replace(
+    "substr(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '_([^_]*)$', 1), 1, 8) etl_time", "path etl_time") + """)
+select *, 0 record_is_delete from loaded where buid is null
+union all select *, 0 from (select * from loaded where buid is not null qualify rank() over (partition by buid order by etl_time desc) = 1)
+"""
 LANDING_LOAD_SUMMARY_SQL = r"""
 with files as (
   select d.path, d.length, d.content from landing_files d

@@ -17,15 +17,16 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from periodmart.functions.periods import day_labels
 from periodmart.operators.loads import stamp_delta, upsert_by_key
 from periodmart.operators.relational import latest_delivery
+from periodmart.sources.feeds import Feed, feed_rows
 from periodmart.sources.landing import (parse_feed_lines, period_of_file, ready_content,
                                         ready_data_files, split_lines)
 from periodmart.sources.storage import PeriodTable, SnapshotTable
@@ -49,7 +50,11 @@ class Warehouse:
         return SnapshotTable(self.spark, f"{self.root}/{layer}/{name}", schema)
 
 
-def keyed_load(table: SnapshotTable, delta: DataFrame, period: str, keys: Sequence[str] = ("id",),
+#: Key columns, or a function of the old and the new rows that says when two match.
+Match = Sequence[str] | Callable[[DataFrame, DataFrame], Column]
+
+
+def keyed_load(table: SnapshotTable, delta: DataFrame, period: str, keys: Match = ("id",),
                rebuilding: bool = False) -> str:
     """Fold one period's delta into a keyed detail table.
 
@@ -58,14 +63,19 @@ def keyed_load(table: SnapshotTable, delta: DataFrame, period: str, keys: Sequen
     whose key the delta does not carry, and writes the result as the period's new
     snapshot. Returns the snapshot path.
 
+    ``keys`` may be a condition over computed values, such as
+    ``lambda old, new: F.lower(old.name) == F.lower(new.name)``; where it is NULL, rows
+    do not match.
+
     Fails if later periods are loaded: readers take the newest label, so the reload
     would stay unseen. ``replay_keyed`` with ``reload`` rebuilds those periods too.
     """
-    later = [label for label in table.labels() if label > period]
+    later = [label for label in table.current_labels() if label > period]
     if later and not rebuilding:
         raise ValueError(f"period {period} precedes loaded periods {', '.join(later)}; reload them all in order")
     prior = table.read_or_empty(before=period)
-    result = upsert_by_key(prior, stamp_delta(delta).select(*prior.columns), list(keys))
+    new = stamp_delta(delta).select(*prior.columns)
+    result = upsert_by_key(prior, new, keys(prior, new) if callable(keys) else list(keys))
     return table.write(result, period)
 
 
@@ -78,18 +88,30 @@ def bootstrap_keyed(table: SnapshotTable, ods: DataFrame, upto: str, key: str =
 
 
 def replay_keyed(table: SnapshotTable, ods: DataFrame, first: str, last: str,
-                 keys: Sequence[str] = ("id",), period_col: str = "etl_time", reload: bool = False) -> DataFrame:
-    """Load every period from ``first`` to ``last`` in order, one snapshot each.
-    Periods that already have a snapshot are skipped, so a restart resumes at the
-    first period not loaded. With ``reload`` they are all loaded again, after a
-    correction of ``first``; ``last`` must then reach the newest loaded period."""
-    done = set() if reload else set(table.labels())
-    if reload and any(label > last for label in table.labels()):
-        raise ValueError(f"a reload must reach the newest loaded period {max(table.labels())}")
-    for label in day_labels(first, last):
+                 keys: Match = ("id",), period_col: str = "etl_time", reload: bool = False) -> DataFrame:
+    """:func:`replay_periods` for every day from ``first`` to ``last``."""
+    return replay_periods(table, ods, day_labels(first, last), keys, period_col, reload)
+
+
+def replay_periods(table: SnapshotTable, ods: DataFrame, labels: Sequence[str], keys: Match = ("id",),
+                   period_col: str = "etl_time", reload: bool = False) -> DataFrame:
+    """Load the periods ``labels`` (days, months or seconds) in order, one snapshot each.
+
+    Periods whose snapshot is current are skipped, so a restart resumes at the first
+    period not loaded. With ``reload`` they are all loaded again, after a correction of
+    the first; the last must then reach the newest loaded period. If a reload stops
+    halfway, later snapshots count as outdated: the next replay, with or without
+    ``reload``, rebuilds them. Until then readers see the newest period as it was.
+    """
+    labels = sorted(labels)
+    loaded = table.labels()
+    if reload and labels and any(label > labels[-1] for label in loaded):
+        raise ValueError(f"a reload must reach the newest loaded period {loaded[-1]}")
+    done = set() if reload else set(table.current_labels())
+    for label in labels:
         if label not in done:
             keyed_load(table, ods.where(F.col(period_col) == label), label, keys, reload)
-    return table.read()
+    return table.read_or_empty()
 
 
 def append_period(table: PeriodTable, delta: DataFrame, period: str) -> None:
@@ -122,6 +144,22 @@ def load_landing(table: PeriodTable, listing: DataFrame, periods: Sequence[str]
     return periods
 
 
+def load_feed(wh: Warehouse, folder: str, feed: Feed, periods: Sequence[str]) -> list[str]:
+    """Load the given periods of a landed feed into its raw table and return those loaded.
+
+    A period without its check file or data file leaves its partition as it was; every
+    loaded one replaces its own partition, also when its data file is empty.
+    """
+    table = wh.period_table(feed.table, feed.raw_schema())
+    ready, empty = feed.ready(wh.spark, folder, periods)
+    rows = feed_rows(wh.spark, folder, feed, ready)
+    if rows is not None:
+        table.overwrite_periods(rows)
+    for period in empty:
+        table.overwrite_period(wh.spark.createDataFrame([], table.schema), period)
+    return sorted([*ready, *empty])
+
+
 def run_sql(spark: SparkSession, steps: Sequence[tuple[str | None, str]], args: dict,
             tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run warehouse statements in order with bound parameters (for example

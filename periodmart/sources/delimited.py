@@ -9,6 +9,7 @@ column into text with the same conventions.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,10 +93,11 @@ def export_text(c: Column, dtype) -> Column:
     return F.coalesce(text, F.lit(NULL_TOKEN))
 
 
-def export_lines(df: DataFrame, sep: str = FIELD_SEP) -> DataFrame:
-    """One ``line`` per row: every column in order, joined by the separator."""
-    cols = [export_text(F.col(f.name), f.dataType) for f in df.schema.fields]
-    return df.select(F.concat_ws(sep, *cols).alias("line"))
+def export_lines(df: DataFrame, sep: str = FIELD_SEP, keep: Sequence[str] = ()) -> DataFrame:
+    """One ``line`` per row: every column in order, joined by the separator. The columns
+    ``keep`` stay beside the line instead."""
+    cols = [export_text(F.col(f.name), f.dataType) for f in df.schema.fields if f.name not in keep]
+    return df.select(F.concat_ws(sep, *cols).alias("line"), *keep)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

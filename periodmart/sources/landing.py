@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from periodmart.functions.periods import period_of
 from periodmart.sources.delimited import NULL_TOKEN, FIELD_SEP, bad_fields, parse_fields, split_fields
 from periodmart.sources.schemas import PARTNER_FEED
 
@@ -89,10 +90,22 @@ def ready_content(listing: DataFrame) -> DataFrame:
     return listing.select("path", "content").join(ready, "path", "left_semi")
 
 
+def arrival_runs(listing: DataFrame) -> DataFrame:
+    """``path, etl_time`` of the ready data files: a file belongs to the run labelled with
+    the second (``yyyyMMddHHmmss``) in which the later of it and its check file arrived."""
+    ready = ready_data_files(listing).select("data_path")
+    stem = F.regexp_replace("path", r"\.[^.]*$", "")
+    pair = F.col("path").endswith(DATA_SUFFIX) | F.col("path").endswith(CHECK_SUFFIX)
+    arrived = listing.where(pair).groupBy(F.concat(stem, F.lit(DATA_SUFFIX)).alias("path")).agg(F.max("modification_time").alias("at"))
+    return arrived.join(ready, F.col("path") == F.col("data_path"), "left_semi").select("path", period_of("at", "S").alias("etl_time"))
+
+
 def split_lines(files: DataFrame) -> DataFrame:
     """One row per line of each file: pieces ended by '\\n', numbered from 1; a
-    final '\\n' does not start an extra empty line. Bytes are read as UTF-8."""
-    pieces = files.select("path", F.split(F.decode("content", "UTF-8"), "\n", -1).alias("__p"))
+    final '\\n' does not start an extra empty line. Bytes are read as UTF-8; malformed
+    ones become replacement characters in their own line."""
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    pieces = files.select("path", F.split(text, "\n", -1).alias("__p"))
     exploded = pieces.select("path", F.size("__p").alias("__n"), F.posexplode("__p").alias("__i", "line"))
     last_empty = (F.col("__i") == F.col("__n") - 1) & (F.col("line") == "")
     return exploded.where(~last_empty).select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (BinaryType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampNTZType)
 
 S, I, L, D, TS, DT = StringType(), IntegerType(), LongType(), DoubleType(), TimestampNTZType(), DateType()
@@ -71,3 +71,4 @@ BUSINESS_DIMENSION = _schema(
 
 # A file listing as Spark's binaryFile source produces it.
 LANDING_FILES = _schema(("path", S), ("modification_time", TS), ("length", L))
+LANDED_CONTENT = StructType([*LANDING_FILES.fields, StructField("content", BinaryType(), True)])

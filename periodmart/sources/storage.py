@@ -179,6 +179,20 @@ class SnapshotTable:
     def labels(self) -> list[str]:
         return sorted({label for label, _ in self.snapshots()})
 
+    def current_labels(self) -> list[str]:
+        """Labels whose snapshot is newer than those of all earlier labels.
+
+        Each snapshot is built on the one before. Once an earlier period is loaded again,
+        the later ones are outdated until they are rebuilt.
+        """
+        newest = {label: path.rsplit(".", 1)[1] for label, path in self.snapshots()}
+        current, last = [], ""
+        for label in sorted(newest):
+            if newest[label] > last:
+                current.append(label)
+            last = max(last, newest[label])
+        return current
+
     def latest(self, before: str | None = None) -> str | None:
         """Path of the newest complete snapshot, optionally with a label < ``before``."""
         snaps = [s for s in self.snapshots() if before is None or s[0] < before]
@@ -195,6 +209,14 @@ class SnapshotTable:
         path = self.latest(before)
         return None if path is None else self.read_path(path)
 
+    def read_all(self) -> DataFrame:
+        """The rows of all labels together, from the newest snapshot of each."""
+        paths = dict(self.snapshots())
+        if not paths:
+            return self.read_or_empty()
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(*paths.values())
+
     def read_or_empty(self, before: str | None = None) -> DataFrame:
         df = self.read(before)
         if df is not None:

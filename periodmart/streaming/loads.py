@@ -25,16 +25,18 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from periodmart.operators.loads import keyed_fold, stamp_delta
 from periodmart.operators.mart import daily_order_stats
 from periodmart.sources.landing import (CHECK_SUFFIX, DATA_SUFFIX, parse_feed_lines, period_of_file,
-                                        read_landing_text)
+                                        read_landing_text, ready_content, ready_data_files, split_lines)
 from periodmart.sources.schemas import DELETE_FLAG, LANDING_FILES, detail_schema
 from periodmart.sources.storage import PeriodTable, SnapshotTable
 
 
 def _source(spark: SparkSession, source_dir: str, schema: StructType,
-            max_files_per_trigger: int | None) -> DataFrame:
+            max_files_per_trigger: int | None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(source_dir)
 
 
@@ -70,10 +72,12 @@ def _batch_label(batch_id: int) -> str:
 def stream_upsert(spark: SparkSession, source_dir: str, schema: StructType, table: SnapshotTable,
                   checkpoint: str, keys: Sequence[str] = ("id",), period_col: str = "etl_time",
                   max_files_per_trigger: int | None = None, trigger: dict | None = None,
-                  wait: bool = True) -> StreamingQuery:
+                  wait: bool = True, max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Fold arriving periods into a keyed table: each key keeps the rows of its
     greatest period (ties kept), so the result does not depend on micro-batch
-    boundaries or arrival order. Every micro-batch writes a complete snapshot."""
+    boundaries or arrival order. Every micro-batch writes a complete snapshot, so
+    size them by bytes: many small files then cost no more
+    rewrites than a few large ones. Without a limit a run takes all that has arrived."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         label = _batch_label(batch_id)
@@ -83,7 +87,8 @@ def stream_upsert(spark: SparkSession, source_dir: str, schema: StructType, tabl
             current = arriving.limit(0)
         table.write(keyed_fold(current, arriving, list(keys), period_col), label)
 
-    writer = _source(spark, source_dir, schema, max_files_per_trigger).writeStream.foreachBatch(fold)
+    source = _source(spark, source_dir, schema, max_files_per_trigger, max_bytes_per_trigger)
+    writer = source.writeStream.foreachBatch(fold)
     return _run(writer, checkpoint, trigger, wait)
 
 
@@ -105,6 +110,30 @@ def stream_mart(spark: SparkSession, source_dir: str, schema: StructType, mart:
     return _run(writer, checkpoint, trigger, wait)
 
 
+def stream_listed_files(listing: DataFrame, loaded: SnapshotTable, pending: SnapshotTable, checkpoint: str,
+                        trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
+    """Load landed files from a stream of listings (path, modification_time, length, content).
+
+    Files that wait for their partner, data or check file, are kept in ``pending`` (one
+    snapshot per micro-batch). Each micro-batch joins them with the arrivals and writes the
+    lines of complete pairs to ``loaded``, which :meth:`SnapshotTable.read_all` reads. A
+    replayed micro-batch starts from the same files and takes the place of its first run.
+    """
+
+    def arrive(batch: DataFrame, batch_id: int) -> None:
+        label = _batch_label(batch_id)
+        seen = batch.select(*pending.schema.fieldNames())
+        waiting = pending.read(before=label)
+        if waiting is not None:
+            seen = waiting.unionByName(seen)
+        loaded.write(parse_feed_lines(split_lines(ready_content(seen))), label)
+        stem = F.regexp_replace("path", r"\.[^./]*$", "")
+        paired = ready_data_files(seen).select(F.regexp_replace("data_path", r"\.[^./]*$", "").alias("__stem"))
+        pending.write(seen.join(paired, stem == F.col("__stem"), "left_anti"), label)
+
+    return _run(listing.writeStream.foreachBatch(arrive), checkpoint, trigger, wait)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -30,7 +30,7 @@ def test_period_chain_is_repeatable(spark, sf_small):
                                             "history_apply", "mart_refresh"]
     assert all(r["row_count"] > 0 for r in summary)
     first = _tables(wh, "20190315")
-    assert {row[-1] for row in first["mart"]} == {f"201903{d}" for d in range(15, 32)}
+    assert {row[-1] for row in first["mart"]} == {f"201903{d:02d}" for d in range(1, 32)}
     again = run_period(spark, wh, sf_small, "20190315").collect()
     assert [tuple(r) for r in again] == [tuple(r) for r in summary]
     assert _tables(wh, "20190315") == first

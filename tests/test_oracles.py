@@ -52,6 +52,10 @@ CASES = [
     (hj.history_as_of_job, hj.HISTORY_AS_OF_SQL),
     (hj.history_daily_open_count_job, hj.HISTORY_DAILY_OPEN_COUNT_SQL),
     (hj.history_interval_check_job, hj.HISTORY_INTERVAL_CHECK_SQL),
+    (hj.order_status_history_job, hj.ORDER_STATUS_HISTORY_SQL),
+    (hj.business_movement_report_job, hj.BUSINESS_MOVEMENT_REPORT_SQL),
+    (lj.attribute_load_by_condition_job, lj.ATTRIBUTE_LOAD_BY_CONDITION_SQL),
+    (lj.partner_detail_by_second_job, lj.PARTNER_DETAIL_BY_SECOND_SQL),
     (lj.landing_ready_periods_job, lj.LANDING_READY_PERIODS_SQL),
     (lj.landing_file_load_job, lj.LANDING_FILE_LOAD_SQL),
     (lj.landing_load_summary_job, lj.LANDING_LOAD_SUMMARY_SQL),
