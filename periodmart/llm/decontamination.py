@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodmart.llm.common import ascii_lower, with_row_key, written
+from periodmart.llm.common import ascii_lower, free_name, keyed_rows, row_marks, with_marks, written
 
 WINDOW = 10
 GRAM = 5
@@ -180,7 +180,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Every row is judged by its own text, whatever its id.
     """
-    rows = with_row_key(documents, "keyed-documents")
-    hit = contamination(rows, benchmark, "_row").where("n_hit > 0").select(F.col("doc_id").alias("_hit"))
-    hit = written(hit, "contaminated-documents")
-    return rows.join(hit, F.col("_row") == F.col("_hit"), "left_anti").select(*documents.columns)
+    rows, key = keyed_rows(documents, "keyed-documents")
+    hits = contamination(rows, benchmark, key).where("n_hit > 0").select(F.col("doc_id").alias("hit"))
+    hit = free_name(rows, "_hit")
+    return with_marks(rows, key, row_marks(hits, "hit"), hit).where(~F.col(hit)).select(*documents.columns)

@@ -66,7 +66,7 @@ def language_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     held_out = fold(F.col("doc_id"), 7) == 2
     model = language_model.fit_language_model(documents.where(~held_out))
-    return language_model.score_texts(model, documents).select(
+    return language_model.score_texts(model, documents, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )

@@ -1,12 +1,16 @@
 """Language-model scoring with a hashed maximum-entropy model.
 
-The probability of a token is factored: a softmax over token classes given the tokens
-before it, times the token's share of its class. Classes are hashes of short tokens and of
-how longer ones end. The softmax has hashed features - the previous class, that of the last
-short token before it (a skip feature) and both together - and is trained on the whole corpus: tasks count how often
-each class follows each pair of classes, the counts stay distributed, and every training
-step sums gradients computed where they lie. Token counts cover the corpus too; only the
-most frequent ones travel to the tasks (``HEAD_TOKENS`` at most), the rest are joined.
+The probability of a token is factored into two softmaxes. The first gives its class, from
+the classes before it: that of the previous token, that of the last short token before that
+(a skip feature), and both together. Classes are hashes of short tokens and of how longer
+ones end. The second gives the token within its class, from hashed word n-grams: the token
+itself, the token after the previous one, and the token after the previous two.
+
+Both learn from the whole corpus. The class softmax is trained by steps whose gradients are
+summed over the tasks. The n-gram weights grow with the corpus and stay distributed: every
+token is sent once to the task of the word before it, where the weights of that word's
+n-grams are counted and trained, and the token's probability is computed. Only sums per
+document come back.
 """
 
 from __future__ import annotations
@@ -18,22 +22,33 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodmart.llm.common import in_slices, written
+from periodmart.llm.common import written
 
 #: Token classes; class 0 is the end of a text and also stands before its first token.
 CLASSES = 64
 SHORT_CLASSES = 31
-PAIR_FEATURES = 4096
+PAIR_FEATURES = 1024
 STEPS = 12
 #: Step length, in units of a gradient scaled by how often its feature occurs. Four features
 #: are active at a time; up to 2 every step raises the likelihood.
 RATE = 2.0
 HEAD_TOKENS = 250_000
 _HELD_TOKENS = 500_000
+#: Tokens whose contexts are learned together in one task.
+BUCKET = 2 << 20
+#: A word before more tokens than this is told apart by the word before it as well.
+COMMON = 1 << 19
+#: Gradient steps of the n-gram weights, from where each alone would end.
+TOKEN_STEPS = 2
+_DOCS = 1 << 15
+_RARE = 255
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 END = b""
 
 
@@ -173,17 +188,23 @@ def train_classes(transitions: DataFrame, steps: int = STEPS) -> ClassWeights:
 
 @dataclass
 class CorpusModel:
-    """What scoring needs: written token counts, totals, and the trained class softmax."""
+    """What every task needs for scoring, of bounded size: totals, the most frequent tokens,
+    and the trained class softmax."""
 
-    tokens: DataFrame
     train_tokens: int
     distinct_tokens: int
     head_keys: np.ndarray
     head_counts: np.ndarray
-    class_log10: np.ndarray
+    rare_weight: np.ndarray
+    class_weight: np.ndarray
     cell_log10: np.ndarray
 
 
+def _level(counts: np.ndarray) -> np.ndarray:
+    """A token's own weight, in eighths of a doubling of its count."""
+    return np.minimum(np.round(8 * np.log2(counts + 1.0)), _RARE - 1).astype(np.int64)
+
+
 def fit_language_model(documents: DataFrame, text: str = "text", steps: int = STEPS) -> CorpusModel:
     """Count every document's tokens and train on their class transitions.
 
@@ -203,82 +224,247 @@ def fit_language_model(documents: DataFrame, text: str = "text", steps: int = ST
         if held > HEAD_TOKENS:
             break
         least = row["n"]
-    head = tokens.where(F.col("n") >= (least if least is not None else 1 << 62)).select("key", "n").orderBy("key").toPandas()
+    head = tokens.where(F.col("n") >= (least if least is not None else 1 << 62)).orderBy("key").toPandas()
 
     cells = counts.where("class < 0").select(
         F.expr(f"key div {CLASSES}").alias("context"), (F.col("key") % CLASSES).cast("int").alias("class"), "n"
     )
-    cells = written(cells.repartition(8, "context"), "class-transitions")  # CLASSES cubed rows at most
+    cells = written(cells.coalesce(1), "class-transitions")  # CLASSES cubed rows at most
     log_p = train_classes(cells, steps).log_p(np.arange(CLASSES**2)) / np.log(10)
-    own = np.array([sum((by_class[k]["n"], by_class[k]["v"])) if k in by_class else 0 for k in range(CLASSES)])
-    return CorpusModel(
-        tokens.select("key", "n"),
-        sum(r["n"] for r in by_class.values()), sum(r["v"] for r in by_class.values()),
-        head["key"].to_numpy(), head["n"].to_numpy(), np.log10(own + 1.0), log_p.ravel(),
-    )
 
+    # Tokens that do not travel weigh the mean of their class; one more stands for all unknown ones.
+    total, distinct = (np.array([by_class[k][c] if k in by_class else 0 for k in range(CLASSES)]) for c in ("n", "v"))
+    of, n = head["class"].to_numpy(dtype=np.int64), head["n"].to_numpy(dtype=np.int64)
+    rare = distinct - np.bincount(of, minlength=CLASSES) + 1
+    rare_weight = (total - np.bincount(of, weights=n, minlength=CLASSES) + rare) / rare
+    class_weight = np.bincount(of, weights=2 ** (_level(n) / 8), minlength=CLASSES) + rare * rare_weight
+    return CorpusModel(int(total.sum()), int(distinct.sum()), head["key"].to_numpy(dtype=np.int64), n, rare_weight, class_weight, log_p.ravel())
 
-def score_texts(model: CorpusModel, documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document row: ``doc_id, n_tokens, n_known, base_score, score``.
 
-    ``score`` is the model's log10 probability of the whole text, ``base_score`` that of
-    a unigram model with add-one smoothing. Null and empty texts hold one end token.
+def token_log10(context: np.ndarray, before: np.ndarray, token: np.ndarray, share: np.ndarray, count: np.ndarray,
+                steps: int = TOKEN_STEPS) -> np.ndarray:
+    """Log10 probabilities of tokens within their classes after two words.
+
+    Rows are distinct and sorted by ``context`` (previous word and class of the token),
+    ``token``, ``before`` (the word before the previous). ``share`` is the token's share of its
+    class without a context, ``count`` how often the corpus holds the row; 0 asks only. For
+    every context and word before it, the probabilities of all tokens of the class add up
+    to one. A weight is held back the more, the more different tokens follow its context.
     """
-    keys, counts = model.head_keys, model.head_counts
-    class_log10, cell_log10 = model.class_log10, model.cell_log10
+    new = np.concatenate([[True], (context[1:] != context[:-1]) | (token[1:] != token[:-1])])
+    pair, starts = np.cumsum(new) - 1, np.flatnonzero(new)
+    share, n = share[starts], np.add.reduceat(count, starts).astype(float)
+    one = np.unique(context[starts], return_inverse=True)[1]
+    two, group = np.unique(one[pair] << 16 | before, return_inverse=True)
+    held_one = np.maximum(1, np.bincount(one, weights=n > 0))
+    held_two = np.maximum(1, np.bincount(group, weights=count > 0))
+    seen = np.bincount(group, weights=count)
+
+    def single() -> np.ndarray:
+        return share * np.exp(first) / (1 + np.bincount(one, weights=share * np.expm1(first)))[one]
+
+    def double() -> np.ndarray:
+        return 1 + np.bincount(group, weights=p[pair] * np.expm1(second))
+
+    first = np.log1p(n / (held_one[one] * share))
+    p = single()
+    second = np.log1p(count / (held_two[group] * p[pair]))
+    total = double()
+    for _ in range(steps):
+        each = seen / total
+        expected = p * np.bincount(two >> 16, weights=each)[one]
+        expected += np.bincount(pair, weights=each[group] * p[pair] * np.expm1(second))
+        prior = held_one[one]
+        first += 0.5 * (n + prior * share - expected - prior * p) / (n + prior * share + expected + prior * p)
+        first = np.where(n > 0, first, 0.0)
+        p = single()
+        total = double()
+        after = p[pair] * np.exp(second) / total[group]
+        prior = held_two[group]
+        wanted, got = count + prior * p[pair], (seen[group] + prior) * after
+        second = np.where(count > 0, second + 0.5 * (wanted - got) / (wanted + got), 0.0)
+        total = double()
+    return (np.log(p[pair]) + second - np.log(total[group])) / np.log(10)
+
+
+_SENT = {"bucket": pa.int64(), "chunk": pa.int64(), **{c: pa.binary() for c in ("words", "runs", "rare", "tokens", "before", "docs", "sums")}}
+
+
+def _batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
+    """One row with the given values and nulls elsewhere."""
+    return pa.RecordBatch.from_pylist([columns], schema=schema)
+
+
+def _sent(model: CorpusModel, buckets: int):
+    """A function that sends every token, packed, to the bucket of the word before it."""
     unit = np.log10(model.train_tokens + model.distinct_tokens + 1.0)
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, int] = {}
-        key_of, class_of, log_of = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        for batch in in_slices(batches):
-            if len(known) > _HELD_TOKENS:
-                known.clear()
-                key_of, class_of, log_of = key_of[:0], class_of[:0], log_of[:0]
-            texts = [tokens_of(t) for t in batch["_text"]]
-            new = [t for t in dict.fromkeys(t for tokens in texts for t in tokens) if t not in known]
-            known.update(zip(new, range(len(known), len(known) + len(new))))
-            fresh = np.fromiter(map(token_key, new), np.int64, len(new))
-            log = np.full(len(new), np.nan)  # not among the frequent tokens
-            if len(keys):
-                at = np.minimum(np.searchsorted(keys, fresh), len(keys) - 1)
-                log = np.where(keys[at] == fresh, np.log10(counts[at] + 1.0), np.nan)
-            key_of, log_of = np.concatenate([key_of, fresh]), np.concatenate([log_of, log])
-            class_of = np.concatenate([class_of, np.fromiter(map(token_class, new), np.int64, len(new))])
-            sizes = np.array([len(t) for t in texts])
-            doc = np.repeat(np.arange(len(texts)), sizes)
-            at = np.fromiter((known[t] for tokens in texts for t in tokens), np.int64, len(doc))
-            log, own = log_of[at], class_of[at]
-            rare = np.isnan(log)
-            found = np.where(rare, 0.0, log)
-            given = cell_log10[_transitions(own, np.cumsum(sizes) - sizes)] - class_log10[own]
-            total = [np.bincount(doc, weights=w, minlength=len(texts)) for w in (~rare, found, found + given)]
-            # A first row for each document itself, then one for each distinct rare token in it.
-            yield pd.DataFrame({
-                "row": batch["_row"], "doc": batch["_doc"], "key": batch["_row"], "times": 0, "n_tokens": sizes,
-                "n_known": total[0].astype(np.int64), "base": total[1] - sizes * unit, "model": total[2],
-            })
-            pairs, times = np.unique(doc[rare] * len(known) + at[rare], return_counts=True)
-            owner = pairs // max(1, len(known))
-            yield pd.DataFrame({
-                "row": batch["_row"].to_numpy()[owner], "doc": None, "key": key_of[pairs % max(1, len(known))],
-                "times": times, "n_tokens": 0, "n_known": 0, "base": 0.0, "model": 0.0,
-            })
-
-    rows = documents.select(
-        F.monotonically_increasing_id().alias("_row"), F.col(doc_id).alias("_doc"), F.col(text).alias("_text")
-    )
-    id_type = dict(rows.dtypes)["_doc"]
-    rows = rows.mapInPandas(
-        read, f"row long, doc {id_type}, key long, times long, n_tokens long, n_known long, base double, model double"
-    )
-    joined = rows.join(model.tokens.withColumnRenamed("n", "count"), "key", "left")
-    count = F.when(F.col("times") > 0, F.coalesce("count", F.lit(0))).otherwise(0)
-    rare = F.sum(F.col("times") * F.log10(count + 1.0))
-    return joined.groupBy("row").agg(
-        F.max("doc").alias("doc_id"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(count > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        (F.sum("base") + rare).alias("base_score"),
-        (F.sum("model") + rare).alias("score"),
-    ).drop("row")
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, chunk, schema = {}, TaskContext.get().partitionId() << 32, None
+        key_of, code_of, count_of = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        ids, sums, held = [], [], []
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            nonlocal chunk
+            yield _batch(schema, bucket=chunk % buckets, chunk=chunk, ids=ids, sums=np.concatenate(sums).tobytes())
+            word, rare, token, before, doc = (np.concatenate(c) for c in zip(*held))
+            order = np.lexsort([token, word])
+            word, rare, token, before, doc = (c[order] for c in (word, rare, token, before, doc))
+            first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+            runs = np.diff(np.append(first, len(word)))
+            bucket = ((word[first] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)  # ascends with the word
+            cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+            ends = np.append(first, len(word))
+            for b in np.flatnonzero(np.diff(cuts)):
+                own, all_ = slice(cuts[b], cuts[b + 1]), slice(ends[cuts[b]], ends[cuts[b + 1]])
+                yield _batch(
+                    schema, bucket=int(b), chunk=chunk, words=word[first][own].tobytes(), runs=runs[own].astype("<u4").tobytes(),
+                    rare=rare[first][own].tobytes(), tokens=token[all_].astype("<u4").tobytes(),
+                    before=before[all_].astype("<u2").tobytes(), docs=doc[all_].astype("<u2").tobytes(),
+                )
+            chunk += 1
+            ids.clear(), sums.clear(), held.clear()
+
+        for batch in batches:
+            schema = schema or pa.schema({**_SENT, "ids": pa.list_(batch.schema.field("doc_id").type)})
+            for start in range(0, batch.num_rows, 500):
+                some = batch.slice(start, 500)
+                if len(known) > _HELD_TOKENS:
+                    known.clear()
+                    key_of, code_of, count_of = key_of[:0], code_of[:0], count_of[:0]
+                texts = [tokens_of(t) for t in some["text"].to_pylist()]
+                new = [t for t in dict.fromkeys([END, *(t for tokens in texts for t in tokens)]) if t not in known]
+                known.update(zip(new, range(len(known), len(known) + len(new))))
+                keys = np.fromiter(map(token_key, new), np.int64, len(new))
+                count = np.zeros(len(new), np.int64)
+                if len(model.head_keys):
+                    at = np.minimum(np.searchsorted(model.head_keys, keys), len(model.head_keys) - 1)
+                    count = np.where(model.head_keys[at] == keys, model.head_counts[at], 0)
+                level = np.where(count > 0, _level(count), _RARE)
+                code = np.fromiter(map(token_class, new), np.int64, len(new)) << 24 | level << 16 | keys & 0xFFFF
+                key_of, code_of = np.concatenate([key_of, keys.view(np.uint64)]), np.concatenate([code_of, code])
+                count_of = np.concatenate([count_of, count])
+
+                sizes = np.array([len(t) for t in texts])
+                begins, doc = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(texts)), sizes)
+                at = np.fromiter((known[t] for tokens in texts for t in tokens), np.int64, len(doc))
+                last = np.concatenate([[0], at[:-1]])
+                last[begins] = known[END]
+                before = np.concatenate([[0], last[:-1]])
+                before[begins] = known[END]
+                frequent = count_of[at] > 0
+                base = np.where(frequent, np.log10(count_of[at] + 1.0), 0.0)
+                given = model.cell_log10[_transitions(code_of[at] >> 24, begins)]
+                total = [np.bincount(doc, weights=w, minlength=len(texts)) for w in (frequent, base, given)]
+                sums.append(np.stack([sizes, total[0], total[1] - sizes * unit, total[2]], axis=1))
+                place = doc + len(ids) | np.repeat(some["learned"].to_numpy(zero_copy_only=False), sizes).astype(np.int64) << 15
+                ids.extend(some["doc_id"].to_pylist())
+                beside = (key_of[before] >> np.uint64(16) & np.uint64(0xFFFF)).astype(np.int64)
+                turn = (beside % (1 + count_of[last] // COMMON)).astype(np.uint64)
+                held.append((key_of[last] + turn * _ODD, count_of[last] == 0, code_of[at], beside, place))
+                if sum(len(h[0]) for h in held) > BUCKET or len(ids) > _DOCS - 500:
+                    yield from flush()
+        if ids:
+            yield from flush()
+
+    return send
+
+
+def _learned(model: CorpusModel):
+    """A function that learns from the tokens of each bucket and returns sums per document."""
+    unlike = 2.0 ** (np.arange(256) / 8)
+
+    def scores(rows: list[dict]) -> Iterator[tuple[int, bytes, np.ndarray]]:
+        lengths = [len(r["docs"]) // 2 for r in rows]
+        runs = np.concatenate([np.frombuffer(r["runs"], "<u4") for r in rows])
+        word = np.repeat(np.concatenate([np.frombuffer(r["words"], "<u8") for r in rows]), runs)
+        rare = np.repeat(np.concatenate([np.frombuffer(r["rare"], bool) for r in rows]), runs)
+        token, before, doc = (np.concatenate([np.frombuffer(r[c], t) for r in rows]).astype(np.int64)
+                              for c, t in (("tokens", "<u4"), ("before", "<u2"), ("docs", "<u2")))
+        learned, doc = doc >> 15, (doc & (_DOCS - 1)) + _DOCS * np.repeat(np.arange(len(rows)), lengths)
+        word = np.unique(word, return_inverse=True)[1]
+        order = np.lexsort([before, token, word])
+        w, t, b = word[order], token[order], before[order]
+        first = np.flatnonzero(np.concatenate([[True], (w[1:] != w[:-1]) | (t[1:] != t[:-1]) | (b[1:] != b[:-1])]))
+        of, level = t[first] >> 24, t[first] >> 16 & 255
+        share = np.where(level == _RARE, model.rare_weight[of], unlike[level]) / model.class_weight[of]
+        found = token_log10(w[first] * CLASSES + of, b[first], t[first], share, np.add.reduceat(learned[order], first))
+        value = np.empty(len(order))
+        value[order] = np.repeat(found, np.diff(np.append(first, len(order))))
+        # A word is before another exactly once, so a rare one's count is known here.
+        count = np.bincount(word, weights=learned)[word]
+        places, at = np.unique(doc, return_inverse=True)
+        sums = np.stack([np.bincount(at, weights=x) for x in (rare & (count > 0), np.where(rare, np.log10(count + 1), 0), value)], axis=1)
+        cuts = np.searchsorted(places, np.arange(len(rows) + 1) * _DOCS)
+        for i, row in enumerate(rows):
+            own = slice(cuts[i], cuts[i + 1])
+            yield row["chunk"], (places[own] % _DOCS).astype("<u2").tobytes(), sums[own]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, held, schema = None, [], None
+
+        def settle() -> Iterator[pa.RecordBatch]:
+            for chunk, docs, sums in scores(held):
+                some = np.flatnonzero(sums[:, 1])
+                yield _batch(schema, chunk=chunk, docs=docs, scores=sums[:, 2].astype("<f4").tobytes(), rare=some.astype("<u2").tobytes(),
+                             sums=sums[some, :2].tobytes())
+            held.clear()
+
+        for batch in batches:
+            schema = schema or pa.schema({"chunk": pa.int64(), **{c: pa.binary() for c in ("docs", "scores", "rare", "sums")},
+                                          "ids": batch.schema.field("ids").type})
+            for i in range(batch.num_rows):
+                if batch["ids"][i].is_valid:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch[f.name].slice(i, 1) if f.name in ("chunk", "sums", "ids") else pa.nulls(1, f.type) for f in schema], schema=schema)
+                    continue
+                row = {c: batch[c][i].as_py() for c in ("bucket", "chunk", "words", "runs", "rare", "tokens", "before", "docs")}
+                if row["bucket"] != bucket and held:
+                    yield from settle()
+                bucket = row["bucket"]
+                held.append(row)
+        if held:
+            yield from settle()
+
+    return learn
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document from rows sorted by chunk, that with the documents' ids first."""
+    ids, sums, names = None, None, ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+
+    def out() -> pa.RecordBatch:
+        whole = [pa.array(np.rint(sums[:, i]).astype(np.int64)) for i in (0, 1)]
+        return pa.RecordBatch.from_arrays([ids, *whole, pa.array(sums[:, 2]), pa.array(sums[:, 3])], names=names)
+
+    for batch in batches:
+        for i in range(batch.num_rows):
+            if batch["ids"][i].is_valid:
+                if ids is not None:
+                    yield out()
+                ids, sums = batch["ids"][i].values, np.frombuffer(batch["sums"][i].as_py()).reshape(-1, 4).copy()
+                continue
+            docs = np.frombuffer(batch["docs"][i].as_py(), "<u2")
+            sums[docs, 3] += np.frombuffer(batch["scores"][i].as_py(), "<f4")
+            sums[docs[np.frombuffer(batch["rare"][i].as_py(), "<u2")], 1:3] += np.frombuffer(batch["sums"][i].as_py()).reshape(-1, 2)
+    if ids is not None:
+        yield out()
+
+
+def score_texts(model: CorpusModel, documents: DataFrame, learned: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document row: ``doc_id, n_tokens, n_known, base_score, score``.
+
+    ``learned`` is true for the documents that ``model`` was fitted on, which must be among
+    these; the n-gram weights are learned from them. ``score`` is the model's log10
+    probability of the whole text, ``base_score`` that of a unigram model with add-one
+    smoothing. Null and empty texts hold one end token.
+    """
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
+    id_type = dict(rows.dtypes)["doc_id"]
+    buckets = max(1, -(-model.train_tokens // BUCKET))
+    columns = "chunk long, docs binary, {} sums binary, ids array<" + id_type + ">"
+    sent = "bucket long, chunk long, words binary, runs binary, rare binary, tokens binary, before binary, docs binary, sums binary, ids array<" + id_type + ">"
+    dealt = rows.mapInArrow(_sent(model, buckets), sent).repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    parts = dealt.mapInArrow(_learned(model), columns.format("scores binary, rare binary,"))
+    back = parts.repartition("chunk").sortWithinPartitions("chunk", F.col("ids").isNull())
+    return back.mapInArrow(_summed, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double")

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodmart.llm.common import written
+from periodmart.llm.common import free_name, keyed_rows, row_marks, with_marks, written
 
 _KEY_CHARS = r"A-Za-z0-9+/_.@\-"
 # A name's ending begins like a new word: authToken and auth_key are credentials, author is not.
@@ -49,7 +49,7 @@ _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|xxxx|test"
 
 FEATURES = (
     "length", "digit_share", "capital_share", "distinct_share", "transitions", "word_cover",
-    "mail_or_host", "path_depth", "sample_path", "credential_before", "assigned", "quoted", "placeholder_beside",
+    "mail_or_host", "path_depth", "sample_path", "credential_before", "assigned", "in_prose", "quoted", "placeholder_beside",
 )
 
 
@@ -124,6 +124,8 @@ def finding_features(findings: DataFrame) -> DataFrame:
         "sample_path": _flag(F.col("path").rlike(r"(?i)(^|[/_.\-])(tests?|examples?|fixtures?|samples?|docs?)([/_.\-]|$)")),
         "credential_before": _flag(F.right("before", F.lit(30)).rlike(_CREDENTIAL)),
         "assigned": _flag(given),
+        # A colon in a sentence: "the token: a word that stands for another".
+        "in_prose": _flag(before.rlike(r":\s+$") & value.rlike(r"^\p{Ll}+$") & after.rlike(r"^,? \p{Ll}+\b")),
         "quoted": _flag(F.col("before").rlike("[\"'`]$")),
         "placeholder_beside": _flag(near.rlike(_PLACEHOLDER)),
     }).drop("covered")
@@ -134,13 +136,14 @@ def rule_labels(features: DataFrame) -> DataFrame:
 
     Sure secrets have an issuer's format, or are assigned to a credential's name. Sure
     false positives are addresses, hosts, plain numbers, placeholders, and values made
-    mostly of dictionary words. Assigned numbers and assigned plain words can be either.
+    mostly of dictionary words, and the first word of a sentence's part after a colon. Other
+    assigned numbers and plain words can be either.
     """
     assigned = F.col("assigned") > 0
     harmless = (F.col("mail_or_host") > 0) | F.col("value").rlike(_PLACEHOLDER) | (F.col("word_cover") > 0.6)
     either = assigned & F.col("value").rlike(r"^([0-9]+|\p{L}\p{Ll}*)$")
     issued = F.col("value").rlike(_ISSUED)
-    return features.withColumn("label", F.when(issued, 1.0).when(either, None).when(harmless, 0.0).when(assigned, 1.0))
+    return features.withColumn("label", F.when(issued, 1.0).when(F.col("in_prose") > 0, 0.0).when(either, None).when(harmless, 0.0).when(assigned, 1.0))
 
 
 def scan(documents: DataFrame, labelled: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text",
@@ -178,20 +181,22 @@ def remove_secrets(documents: DataFrame, labelled: DataFrame | None = None, doc_
                    path: str | None = "source", n_chars: str | None = "n_chars") -> DataFrame:
     """The documents, all kept, with ``REPLACEMENT`` in place of every secret.
 
-    ``n_chars``, if the documents have it, is counted anew where a text changed. Rows
-    that share an id are cleaned of each other's secrets too; rows without an id are
-    cleaned of all secrets found in such rows.
+    A secret is replaced where it was found, and wherever the same value is a candidate in
+    the same text; other words stay as they are. ``n_chars``, if the documents have it, is
+    counted anew where a text changed. Rows are cleaned by their own text, whatever their id.
     """
-    found = scan(documents, labelled, doc_id, text, path).where("is_secret")
-    secrets = found.groupBy(F.col("doc_id").alias("_secret_doc")).agg(F.collect_set("value").alias("_secrets"))
+    rows, key = keyed_rows(documents, "keyed-documents")
+    found = scan(rows, labelled, key, text, path)
+    places = F.struct("position", F.char_length("value").alias("length"))
+    secrets = found.groupBy("doc_id", "value").agg(F.max("is_secret").alias("secret"), F.collect_list(places).alias("places")).where("secret")
+    # From the last to the first, so that the places before stay where they are.
+    secrets = secrets.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("places")), asc=False).alias("places"))
     secrets = written(secrets, "secrets")
-    cleaned = F.aggregate(
-        F.array_sort("_secrets", lambda a, b: F.char_length(b) - F.char_length(a)), F.col(text),
-        lambda kept, secret: F.replace(kept, secret, F.lit(REPLACEMENT)),
-    )
-    rows = documents.join(secrets, documents[doc_id].eqNullSafe(secrets["_secret_doc"]), "left")
-    changed = F.col("_secrets").isNotNull()
-    columns = {text: F.when(changed, cleaned).otherwise(F.col(text))}
+    hit, row, spots = (free_name(rows, name) for name in ("_hit", "_secret_row", "_places"))
+    marked = with_marks(rows, key, row_marks(secrets, "doc_id"), hit)
+    changed = marked.where(F.col(hit)).join(secrets.toDF(row, spots), F.col(key) == F.col(row))
+    cleaned = F.aggregate(spots, F.col(text), lambda kept, at: F.overlay(kept, F.lit(REPLACEMENT), at["position"] + 1, at["length"]))
+    changed = changed.withColumn(text, cleaned)
     if n_chars in documents.columns:
-        columns[n_chars] = F.when(changed, F.char_length(cleaned).cast(documents.schema[n_chars].dataType)).otherwise(F.col(n_chars))
-    return rows.withColumns(columns).select(*documents.columns)
+        changed = changed.withColumn(n_chars, F.char_length(text).cast(documents.schema[n_chars].dataType))
+    return marked.where(~F.col(hit)).select(*documents.columns).unionByName(changed.select(*documents.columns))

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodmart.llm.common import with_row_key, written
+from periodmart.llm.common import free_name, keyed_rows, row_marks, with_marks, written
 from periodmart.llm.components import components
 
 SEED = 42
@@ -182,12 +182,10 @@ def drop_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int =
     Rows are told apart by a key of their own: repeated rows and rows without an id are
     reduced like others, and different texts that share an id are judged each by itself.
     """
-    rows = with_row_key(documents, "keyed-documents")
-    groups = near_duplicates(rows, shingle, distance, "_row").select(F.col("doc_id").alias("_member"), "component_id")
-    first = F.min(F.struct(F.col("_id").isNull(), "_id", "_row"))["_row"]
-    kept = (
-        groups.join(rows.select("_row", F.col(doc_id).alias("_id")), F.col("_member") == F.col("_row"))
-        .groupBy("component_id").agg(first.alias("_kept")).select("_kept")
-    )
-    kept = written(kept, "kept-documents")
-    return rows.join(kept, F.col("_row") == F.col("_kept"), "left_semi").select(*documents.columns)
+    rows, key = keyed_rows(documents, "keyed-documents")
+    groups = near_duplicates(rows, shingle, distance, key).select(F.col("doc_id").alias("_member"), "component_id")
+    ids = rows.select(F.col(key).alias("_key"), F.col(doc_id).alias("_id"))
+    first = F.min(F.struct(F.col("_id").isNull(), "_id", "_key"))["_key"]
+    kept = groups.join(ids, F.col("_member") == F.col("_key")).groupBy("component_id").agg(first.alias("kept"))
+    chosen = free_name(rows, "_kept")
+    return with_marks(rows, key, row_marks(kept, "kept"), chosen).where(F.col(chosen)).select(*documents.columns)
