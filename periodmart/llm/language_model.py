@@ -41,7 +41,7 @@ RATE = 2.0
 HEAD_TOKENS = 250_000
 _HELD_TOKENS = 500_000
 #: Tokens whose contexts are learned together in one task.
-BUCKET = 2 << 20
+BUCKET = 1 << 20
 #: A word before more tokens than this is told apart by the word before it as well.
 COMMON = 1 << 19
 #: Gradient steps of the n-gram weights, from where each alone would end.
@@ -229,7 +229,7 @@ def fit_language_model(documents: DataFrame, text: str = "text", steps: int = ST
     cells = counts.where("class < 0").select(
         F.expr(f"key div {CLASSES}").alias("context"), (F.col("key") % CLASSES).cast("int").alias("class"), "n"
     )
-    cells = written(cells.coalesce(1), "class-transitions")  # CLASSES cubed rows at most
+    cells = written(cells.repartition(3, "context"), "class-transitions")  # CLASSES cubed rows at most
     log_p = train_classes(cells, steps).log_p(np.arange(CLASSES**2)) / np.log(10)
 
     # Tokens that do not travel weigh the mean of their class; one more stands for all unknown ones.
