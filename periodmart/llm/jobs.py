@@ -12,7 +12,7 @@ from periodmart.llm import (
     captures, decontamination, jaccard_join, language_id, language_model, lexical_search, manifest, neighbours, packing, quality,
     secret_scan, simhash, toxicity,
 )
-from periodmart.llm.common import ascii_lower, fold
+from periodmart.llm.common import ascii_lower, fold, written
 from periodmart.session import new_work_dir, read_table
 
 
@@ -90,7 +90,8 @@ def capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``pages`` as web archives, read the archives back and assemble their captures."""
     path = new_work_dir(spark, "archives")
     captures.write_archives(read_table(spark, data_dir, "pages"), path)
-    rows = captures.assemble_captures(captures.read_archives(spark, path))
+    records = written(captures.read_archives(spark, path), "records")  # without payloads; each archive is read once
+    rows = captures.assemble_captures(records)
 
     def page(record_id: str) -> Column:
         return F.regexp_extract(record_id, r"<urn:x-page:capture:(-?\d+)>", 1).try_cast("long")
@@ -98,6 +99,7 @@ def capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(
         page("capture.record_id").alias("page_id"), "capture.payload_bytes", "capture.payload_digest",
         "capture.record_type", page("capture.refers_to").alias("refers_to"), "capture.target_uri",
+        F.col("request.record_id").alias("request_id"), F.col("metadata.fields").alias("metadata"),
     )
 
 

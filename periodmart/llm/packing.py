@@ -52,7 +52,6 @@ class WordTokens(dict):
     def __init__(self, file: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.model = self.tokenizer.model
         self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self.ends = {mark: self._whole(mark) for mark in ".,"}
@@ -67,7 +66,8 @@ class WordTokens(dict):
         return np.array([t.id for t in self.model.tokenize(word)], dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in self.ends and word[:-1].isalpha():
+        # Lower-cased, some letters gain a mark (İ), which the tokenizer keeps with a sign after it.
+        if len(word) > 1 and word[-1] in self.ends and word[:-1].isalpha() and word.lower()[:-1].isalpha():
             ids = self[word[:-1]] + self.ends[word[-1]]
         elif word.isalpha() and (word.isascii() or max(word) < "\u0250"):
             low = unicodedata.normalize("NFC", word).lower() if not word.isascii() else word.lower()
