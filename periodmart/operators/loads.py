@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from periodmart.sources.schemas import DELETE_FLAG
 
@@ -15,6 +16,12 @@ def stamp_delta(df: DataFrame, flag: str = DELETE_FLAG) -> DataFrame:
     return df.withColumn(flag, F.lit(0).cast("int"))
 
 
+def bind_fields(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows with the fields of ``schema``, found by name; a field they lack is NULL."""
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in schema])
+
+
 def upsert_by_key(target: DataFrame, delta: DataFrame, on) -> DataFrame:
     """All delta rows plus the target rows that match no delta row.
 

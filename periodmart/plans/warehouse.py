@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from periodmart.functions.periods import day_labels
-from periodmart.operators.loads import stamp_delta, upsert_by_key
+from periodmart.operators.loads import bind_fields, stamp_delta, upsert_by_key
 from periodmart.operators.relational import latest_delivery
 from periodmart.sources.feeds import Feed, feed_rows
 from periodmart.sources.landing import (parse_feed_lines, period_of_file, ready_content,
                                         ready_data_files, split_lines)
+from periodmart.sources.schemas import detail_schema
 from periodmart.sources.storage import PeriodTable, SnapshotTable
 
 
@@ -114,6 +115,21 @@ def replay_periods(table: SnapshotTable, ods: DataFrame, labels: Sequence[str],
     return table.read_or_empty()
 
 
+def load_delivery(raw: PeriodTable, keyed: SnapshotTable, delivery: DataFrame, period: str,
+                  keys: Match = ("id",)) -> str:
+    """Load one delivery, whose fields may differ from earlier ones, into the raw and the
+    keyed table.
+
+    Fields bind by name, so their order never matters. Both tables gain the fields that are
+    new; those that the delivery lacks are NULL in its rows. Earlier partitions and snapshots
+    are not rewritten: they read as NULL in fields added since.
+    """
+    raw.add_columns(delivery.schema)
+    raw.overwrite_period(bind_fields(delivery, raw.schema), period)
+    keyed.schema = detail_schema(StructType([raw.schema[c] for c in raw.columns]))
+    return keyed_load(keyed, raw.scan_period(period), period, keys)
+
+
 def append_period(table: PeriodTable, delta: DataFrame, period: str) -> None:
     """Load one period into a keyless table: the stamped rows replace that
     period's partition, so loading it again never doubles it."""

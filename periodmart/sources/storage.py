@@ -56,6 +56,15 @@ class PeriodTable:
         self.location = location
         self.qualified = f"{_quote(database)}.{_quote(name)}"
 
+    def add_columns(self, fields: StructType) -> None:
+        """Add the fields that the table lacks. Stored partitions stay as they are and read
+        as NULL there."""
+        new = StructType([f for f in fields if f.name not in self.columns])
+        if new.fields:
+            self.spark.sql(f"ALTER TABLE {self.qualified} ADD COLUMNS ({ddl_columns(new)})")
+            self.columns = [*self.columns, *new.names]
+            self.schema = StructType([*self.schema.fields[:-1], *new.fields, self.schema.fields[-1]])
+
     @property
     def data_columns(self) -> list[str]:
         return [f.name for f in self.schema.fields if f.name != self.period_col]
@@ -155,6 +164,7 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._written: set[str] = set()
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -234,4 +244,17 @@ class SnapshotTable:
         if self.schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         df.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
         return path
+
+    def drop_superseded(self) -> list[str]:
+        """Delete snapshots whose label has a newer one, if this object wrote them. Returns
+        the paths of those that earlier runs wrote: they are left for the caller to delete."""
+        newest = dict(self.snapshots())
+        superseded = [path for label, path in self.snapshots() if path != newest[label]]
+        for path in self._written.intersection(superseded):
+            fs, folder = self._fs(path)
+            fs.delete(folder, True)
+            self._written.remove(path)
+            superseded.remove(path)
+        return superseded

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from periodmart.plans import change_jobs as cj
 from periodmart.plans import dimension_jobs as dj
+from periodmart.plans import erasure
 from periodmart.plans import history_jobs as hj
 from periodmart.plans import load_jobs as lj
 from periodmart.plans import order_jobs as oj
@@ -66,6 +68,11 @@ CASES = [
     (lj.period_delete_job, lj.PERIOD_DELETE_SQL),
     (lj.ods_period_scan_job, lj.ODS_PERIOD_SCAN_SQL),
     (lj.stat_mart_refresh_job, lj.STAT_MART_REFRESH_SQL),
+    (cj.business_dimension_delta_job, cj.BUSINESS_DIMENSION_DELTA_SQL),
+    (cj.order_change_log_job, cj.ORDER_CHANGE_LOG_SQL),
+    (cj.product_line_by_day_job, cj.PRODUCT_LINE_BY_DAY_SQL),
+    (cj.business_stat_cube_job, cj.BUSINESS_STAT_CUBE_SQL),
+    (erasure.contact_data_erasure_job, erasure.CONTACT_DATA_ERASURE_SQL),
 ]
 
 
