@@ -2,8 +2,12 @@
 
 A fast pseudo-rotation (sign flips and Hadamard transforms, three times) turns a unit
 vector, and its hash is the signed axis that it then lies nearest to. Every table has a
-rotation of its own. A query looks into the buckets of its ``probes`` nearest axes in
-each table, and what it finds there is ranked exactly.
+rotation of its own. A query looks into the buckets of its nearest axes in each table, and
+what it finds there is ranked exactly.
+
+How many axes a query needs depends on how close neighbours are in the data. So a sample of
+queries is searched exactly first, and the number is the least that finds the wanted share
+of their neighbours.
 
 Buckets are cut into blocks by their size, so that no task holds more than
 ``BLOCK_ROWS`` vectors, and a task returns only each query's best.
@@ -21,7 +25,8 @@ from pyspark.sql import functions as F
 from periodmart.llm.common import written
 
 TABLES = 8
-PROBES = 10
+RECALL = 0.95
+SAMPLE_QUERIES = 200
 BLOCK_ROWS = 20_000
 BLOCK_QUERIES = 2_000
 
@@ -43,8 +48,8 @@ def pseudo_rotation(vectors: np.ndarray, table: int) -> np.ndarray:
     return out
 
 
-def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
-    """The ``probes`` nearest signed axes of each rotated vector, nearest first."""
+def nearest_axes(vectors: np.ndarray, table: int, probes: int | None) -> np.ndarray:
+    """The ``probes`` nearest signed axes of each rotated vector (None: all), nearest first."""
     turned = pseudo_rotation(vectors, table)
     both = np.concatenate([turned, -turned], axis=1)
     return np.argsort(-both, axis=1, kind="stable")[:, :probes]
@@ -74,6 +79,18 @@ def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     return out[out.groupby("query_id").cumcount() < k]
 
 
+def _probes_needed(pairs: pd.DataFrame, tables: int, recall: float) -> int:
+    """The least number of axes to probe in each table that finds the share ``recall`` of
+    ``pairs`` of a query and its neighbour."""
+    first = []
+    for _, part in pairs.groupby(pairs["query"].map(len)):
+        queries, found = np.stack(part["query"]), np.stack(part["found"])
+        places = [np.argmax(nearest_axes(queries, table, None) == nearest_axes(found, table, 1), axis=1) for table in range(tables)]
+        first.append(np.min(places, axis=0))
+    places = np.sort(np.concatenate(first))
+    return int(places[max(0, int(np.ceil(recall * len(places))) - 1)]) + 1
+
+
 def _blocks(sizes: dict[int, int], most: int) -> dict[int, int]:
     """In how many blocks each bucket is cut; those that need one block are left out."""
     return {bucket: -(-n // most) for bucket, n in sizes.items() if n > most}
@@ -118,13 +135,14 @@ def _search(rows: DataFrame, queries: DataFrame, k: int, row_buckets: Callable,
     return found.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
 
 
-def nearest(embeddings: DataFrame, every: int = 20, k: int = 20, tables: int = TABLES, probes: int = PROBES,
-            vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def nearest(embeddings: DataFrame, every: int = 20, k: int = 20, tables: int = TABLES, recall: float = RECALL,
+            sample: int = SAMPLE_QUERIES, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Each query's ``k`` nearest by inner product: ``query_id, rank, vec_id, score``.
 
     Queries are the vectors whose id ``every`` divides. Null and zero vectors, vectors
     with null or non-finite components, and rows without an id take no part; a repeated
-    id is one vector; vectors of unlike dimension don't meet. Queries whose buckets hold
+    id is one vector; vectors of unlike dimension don't meet. ``recall`` is the share of
+    neighbours to find, as measured on ``sample`` queries, chosen by a hash of their id. Queries whose buckets hold
     fewer than ``k`` others are compared with all vectors, in blocks.
     """
     ok = F.forall(F.col(vector), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -138,15 +156,19 @@ def nearest(embeddings: DataFrame, every: int = 20, k: int = 20, tables: int = T
     total, shortest, longest = rows.agg(F.count("*"), F.min(square), F.max(square)).first()
     unlike = total > 0 and shortest < 0.999 * longest
 
+    def levelled(vectors: pd.Series, as_query: bool) -> np.ndarray:
+        """If lengths differ, vectors get a component that makes them as long as the longest
+        and that queries lack, so inner products stay as they are."""
+        x = np.stack(vectors).astype(np.float64)
+        if unlike:
+            rest = np.sqrt(np.maximum(longest - (x**2).sum(axis=1), 0))
+            x = np.column_stack([x, np.zeros(len(x)) if as_query else rest])
+        return x
+
     def hashed(count: int, as_query: bool) -> Callable:
-        """Vectors by bucket. If lengths differ, vectors get a component that makes them as
-        long as the longest and that queries lack, so inner products stay as they are."""
         def buckets(batch: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame]]:
             for size, part in batch.groupby(batch["vector"].map(len)):
-                x = np.stack(part["vector"]).astype(np.float64)
-                own = (x**2).sum(axis=1)
-                if unlike:
-                    x = np.column_stack([x, np.zeros(len(x)) if as_query else np.sqrt(np.maximum(longest - own, 0))])
+                x = levelled(part["vector"], as_query)
                 for table in range(tables):
                     axes = nearest_axes(x, table, count)
                     for axis in np.unique(axes):
@@ -156,6 +178,15 @@ def nearest(embeddings: DataFrame, every: int = 20, k: int = 20, tables: int = T
     def by_size(batch: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame]]:
         yield from batch.groupby(batch["vector"].map(len))
 
+    chosen = written(queries.orderBy(F.xxhash64("vec_id")).limit(sample), "sampled-queries")
+    exact = _search(rows, chosen, k, by_size, by_size).select("query_id", "vec_id")
+    pairs = exact.join(rows.withColumnRenamed("vector", "found"), "vec_id").join(
+        chosen.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")), "query_id").toPandas()
+    for size, part in pairs.groupby(pairs["query"].map(len)):
+        for side in "query", "found":
+            pairs.loc[part.index, side] = pd.Series(list(levelled(part[side], side == "query")), index=part.index)
+    probes = _probes_needed(pairs, tables, recall) if len(pairs) else 1
+
     found = written(_search(rows, queries, k, hashed(1, False), hashed(probes, True)), "neighbours")
     full = found.where(F.col("rank") == min(k, total - 1)).select(F.col("query_id").alias("vec_id"))
     few = written(queries.join(full, "vec_id", "left_anti"), "queries-with-few-neighbours")
