@@ -30,7 +30,7 @@ from periodmart.sources.feeds import Feed, feed_rows
 from periodmart.sources.landing import (parse_feed_lines, period_of_file, ready_content,
                                         ready_data_files, split_lines)
 from periodmart.sources.schemas import detail_schema
-from periodmart.sources.storage import PeriodTable, SnapshotTable
+from periodmart.sources.storage import Buckets, PeriodTable, SnapshotTable
 
 
 class Warehouse:
@@ -47,8 +47,9 @@ class Warehouse:
         return PeriodTable(self.spark, self.database, name, schema, period_col,
                            location=f"{self.root}/db").create()
 
-    def snapshot_table(self, layer: str, name: str, schema: StructType | None = None) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/{layer}/{name}", schema)
+    def snapshot_table(self, layer: str, name: str, schema: StructType | None = None,
+                       buckets: Buckets | None = None) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.root}/{layer}/{name}", schema, buckets)
 
 
 #: Key columns, or a function of the old and the new rows that says when two match.
@@ -74,10 +75,21 @@ def keyed_load(table: SnapshotTable, delta: DataFrame, period: str, keys: Match
     later = [label for label in table.current_labels() if label > period]
     if later and not rebuilding:
         raise ValueError(f"period {period} precedes loaded periods {', '.join(later)}; reload them all in order")
-    prior = table.read_or_empty(before=period)
+    return table.write(folded(table, delta, period, keys), period)
+
+
+def folded(table: SnapshotTable, delta: DataFrame, period: str, keys: Match = ("id",)) -> DataFrame:
+    """The keyed table of earlier periods with one period's delta folded in.
+
+    Where the table is bucketed by ``keys``, the delta's rows move to its buckets and the
+    table's rows stay where they are, up to the write of the next snapshot.
+    """
+    bucketed = table.buckets is not None and not callable(keys) and tuple(keys) == table.buckets.keys
+    prior = table.read_dealt(before=period) if bucketed else table.read_or_empty(before=period)
     new = stamp_delta(delta).select(*prior.columns)
-    result = upsert_by_key(prior, new, keys(prior, new) if callable(keys) else list(keys))
-    return table.write(result, period)
+    if bucketed:  # joined by bucket also when the delta is small, so that each bucket stays in few files
+        new = table.buckets.deal(new).hint("shuffle_hash")
+    return upsert_by_key(prior, new, keys(prior, new) if callable(keys) else list(keys))
 
 
 def bootstrap_keyed(table: SnapshotTable, ods: DataFrame, upto: str, key: str = "id",
@@ -85,7 +97,7 @@ def bootstrap_keyed(table: SnapshotTable, ods: DataFrame, upto: str, key: str =
     """Initial keyed table from all deliveries up to ``upto``: each key's rows of
     its greatest period, stamped; written as the snapshot of ``upto``."""
     rows = stamp_delta(latest_delivery(ods.where(F.col(period_col) <= upto), key, period_col))
-    return table.write(rows, upto)
+    return table.write(rows if table.buckets is None else table.buckets.deal(rows), upto)
 
 
 def replay_keyed(table: SnapshotTable, ods: DataFrame, first: str, last: str,

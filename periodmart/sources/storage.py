@@ -9,12 +9,14 @@ Partitions of other periods are never rewritten.
 type-2 history, dimension staging). Each load writes a new folder
 ``<root>/<label>.<token>`` and never touches the one it read, so a failed load
 leaves the previous snapshot readable. A snapshot counts once Spark's commit
-marker ``_SUCCESS`` exists; readers take the newest complete one.
+marker ``_SUCCESS`` exists; readers take the newest complete one. Snapshots may be
+bucketed by key, so that a load joins them without moving their rows.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,13 +159,37 @@ class PeriodTable:
         return self.drop_periods([p for p in self.periods() if len(p) == len(cutoff) and p >= cutoff])
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Rows are stored in ``count`` buckets by a hash of the columns ``keys``.
+
+    One task joins and writes a bucket, so choose the count for a few hundred megabytes
+    each. All rows of one key share a bucket: leave a table unbucketed if a single key may
+    hold a large share of it.
+    """
+
+    keys: tuple[str, ...]
+    count: int
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows moved to the partition of their bucket."""
+        return rows.repartition(self.count, *self.keys)
+
+
 class SnapshotTable:
-    """A table stored as one folder per load, labelled by period."""
+    """A table stored as one folder per load, labelled by period.
+
+    With ``buckets``, new snapshots are bucketed. A snapshot's folder name tells how many
+    buckets it has, so the number may change from one load to the next; the key columns
+    may not.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None,
+                 buckets: Buckets | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.buckets = buckets
         self._written: set[str] = set()
 
     def _fs(self, path: str):
@@ -214,6 +240,26 @@ class SnapshotTable:
             reader = reader.schema(self.schema)
         return reader.parquet(path)
 
+    def read_dealt(self, before: str) -> DataFrame:
+        """The newest snapshot before ``before`` with its rows in the partitions of their
+        buckets. Rows move only if the snapshot is not stored in as many buckets."""
+        path = self.latest(before)
+        if path is None:
+            return self.read_or_empty(before)
+        if not path.endswith(f"-{self.buckets.count}"):
+            return self.buckets.deal(self.read_path(path))
+        # Spark knows buckets only from the catalog. The entry is needed until the read is
+        # analysed; dropping it leaves the files alone.
+        entry = f"snapshot_{run_token()}"
+        keys = ", ".join(map(_quote, self.buckets.keys))
+        self.spark.sql(
+            f"CREATE TABLE {entry} ({ddl_columns(self.schema or self.read_path(path).schema)}) USING parquet "
+            f"CLUSTERED BY ({keys}) INTO {self.buckets.count} BUCKETS LOCATION '{path}'")
+        try:
+            return self.spark.table(entry)
+        finally:
+            self.spark.sql(f"DROP TABLE {entry}")
+
     def read(self, before: str | None = None) -> DataFrame | None:
         """The newest complete snapshot (before ``before``), or None when there is none."""
         path = self.latest(before)
@@ -243,7 +289,13 @@ class SnapshotTable:
         path = f"{self.root}/{_check_label(label)}.{run_token()}"
         if self.schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if self.buckets is None:
+            writer.parquet(path)
+        else:
+            path, entry = f"{path}-{self.buckets.count}", f"snapshot_{run_token()}"
+            writer.option("path", path).bucketBy(self.buckets.count, *self.buckets.keys).saveAsTable(entry, format="parquet")
+            self.spark.sql(f"DROP TABLE {entry}")  # only the catalog entry: the files are the snapshot
         self._written.add(path)
         return path
 
