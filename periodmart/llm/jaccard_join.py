@@ -30,7 +30,7 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodmart.llm.common import written
+from periodmart.llm.common import row_marks, with_marks, written
 from periodmart.llm.components import components
 
 #: N-grams that are counted together in one task.
@@ -398,6 +398,8 @@ def similar_documents(documents: DataFrame, ngram: int = 4, percent: int = 85, d
     areas = written(areas.join(prefix.select("doc", "weight"), "doc"), "neighbourhoods")
     weights = areas.groupBy("area").agg(_parts(F.sum("weight")).alias("parts"))
     areas = written(areas.join(weights, "area").select("doc", "area", "parts"), "neighbourhoods")
+    # Only n-grams of sets in a neighbourhood move from here on.
+    kept = with_marks(kept, "doc", row_marks(areas, "doc"), "near").where("near").drop("near")
     near = kept.join(areas, "doc").withColumn("group", F.col("doc"))
 
     own = F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int")
@@ -408,7 +410,7 @@ def similar_documents(documents: DataFrame, ngram: int = 4, percent: int = 85, d
         turn = F.pmod(F.xxhash64("doc", F.lit(1)), F.lit(_SHARED))
         shared = large.groupBy("area", turn).agg(F.min("doc").alias("doc"), F.max("parts").alias("parts"))
         places = F.concat(F.array(own), F.when(F.col("_all"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array()))
-        marked = areas.join(shared.select("doc", F.lit(True).alias("_all")), "doc", "left")
+        marked = written(areas.join(shared.select("doc", F.lit(True).alias("_all")), "doc", "left"), "places")
         dealt = kept.join(marked, "doc").withColumn("group", F.col("doc")).withColumn("part", F.explode(F.array_distinct(places)))
     links = written(_joined(dealt.withColumn("probe", F.lit(True)), percent), "links")
     groups = components(links)
