@@ -77,7 +77,7 @@ class PeriodTable:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)}{loc}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified} ({ddl_columns(self.schema)}) "
-            f"USING parquet PARTITIONED BY ({_quote(self.period_col)})")
+            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_quote(self.period_col)})")
         return self
 
     def read(self) -> DataFrame:
@@ -115,6 +115,13 @@ class PeriodTable:
             f"PARTITION ({_quote(self.period_col)} = '{period}') SELECT * FROM {{data}}",
             data=data)
 
+    def _overwrite_only_present(self) -> None:
+        """Make sure that the table replaces only partitions present in the data. The table
+        carries this itself: a session setting would reach loads that run at the same time."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified}").where("col_name = 'Storage Properties'").first()
+        if described is None or "partitionoverwritemode=dynamic" not in described["data_type"].lower():
+            self.spark.sql(f"ALTER TABLE {self.qualified} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+
     def overwrite_periods(self, df: DataFrame, empty_periods: list[str] = ()) -> None:
         """Replace every partition that ``df`` has rows for, in one job.
 
@@ -122,14 +129,8 @@ class PeriodTable:
         so periods known to have no rows are emptied explicitly.
         """
         data = self._rebalanced(self._aligned(df, with_period=True))
-        session = data.sparkSession
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = session.conf.get(key)
-        session.conf.set(key, "dynamic")
-        try:
-            session.sql(f"INSERT OVERWRITE TABLE {self.qualified} SELECT * FROM {{data}}", data=data)
-        finally:
-            session.conf.set(key, before)
+        self._overwrite_only_present()
+        data.sparkSession.sql(f"INSERT OVERWRITE TABLE {self.qualified} SELECT * FROM {{data}}", data=data)
         for period in empty_periods:
             self.overwrite_period(data.limit(0), period)
 

@@ -182,3 +182,16 @@ def test_dimension_export_round_trip(spark, sf_small):
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in cleaned.collect())
     assert all(line.count("\x01") == len(BUSINESS_DIMENSION.fields) - 1 for line in
                (r["line"] for r in lines.collect()))
+
+
+def test_only_periods_in_the_data_are_replaced(spark, tmp_path):
+    schema = "v int, etl_time string"
+    rows = spark.createDataFrame([(1, "20190301"), (2, "20190302")], schema)
+    table = Warehouse(spark, str(tmp_path)).period_table("t", rows.schema)
+    table.overwrite_periods(rows)
+    # As a table created without the option.
+    spark.sql(f"ALTER TABLE {table.qualified} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'static')")
+    table.overwrite_periods(spark.createDataFrame([(3, "20190302")], schema))
+    table.overwrite_periods(spark.createDataFrame([(4, "20190303")], schema), ["20190302"])
+    assert sorted(map(tuple, table.read().collect())) == [(1, "20190301"), (4, "20190303")]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
