@@ -8,7 +8,7 @@ A ``Warehouse`` lives under one shared root folder:
 - ``<root>/dim/<table>``: dimension staging and type-2 history snapshots.
 
 Loads are repeatable: a partition load replaces its partition, and a snapshot
-load reads the newest snapshot of an earlier period and writes a new one, so
+load builds on the newest snapshot of an earlier period and writes a new one, so
 running the same period again gives the same table and a failed load leaves the
 previous snapshot as the readable one.
 """
@@ -60,10 +60,11 @@ def keyed_load(table: SnapshotTable, delta: DataFrame, period: str, keys: Match
                rebuilding: bool = False) -> str:
     """Fold one period's delta into a keyed detail table.
 
-    Reads the newest snapshot of an earlier period (so a rerun of the same period
-    starts from the same table), keeps every stamped delta row plus the old rows
-    whose key the delta does not carry, and writes the result as the period's new
-    snapshot. Returns the snapshot path.
+    Builds on the newest snapshot of an earlier period (so a rerun of the same period
+    starts from the same table). The period's new snapshot has every stamped delta row
+    plus the old rows whose key the delta does not carry. Where the table takes changes,
+    only the delta is written and readers leave out the replaced rows; else the whole
+    table is. Returns the snapshot path.
 
     ``keys`` may be a condition over computed values, such as
     ``lambda old, new: F.lower(old.name) == F.lower(new.name)``; where it is NULL, rows
@@ -75,6 +76,8 @@ def keyed_load(table: SnapshotTable, delta: DataFrame, period: str, keys: Match
     later = [label for label in table.current_labels() if label > period]
     if later and not rebuilding:
         raise ValueError(f"period {period} precedes loaded periods {', '.join(later)}; reload them all in order")
+    if not callable(keys) and table.takes_changes(period, keys):
+        return table.write_changes(stamp_delta(delta), period, keys)
     return table.write(folded(table, delta, period, keys), period)
 
 

@@ -5,18 +5,26 @@ keyless detail tables, the statistics mart). A load replaces whole partitions
 with ``INSERT OVERWRITE``; undoing periods drops partitions with ``ALTER TABLE``.
 Partitions of other periods are never rewritten.
 
-``SnapshotTable``: a table rewritten whole on every load (keyed detail table,
-type-2 history, dimension staging). Each load writes a new folder
-``<root>/<label>.<token>`` and never touches the one it read, so a failed load
-leaves the previous snapshot readable. A snapshot counts once Spark's commit
-marker ``_SUCCESS`` exists; readers take the newest complete one. Snapshots may be
-bucketed by key, so that a load joins them without moving their rows.
+``SnapshotTable``: a table with a snapshot per load (keyed detail table, type-2
+history, dimension staging). Each load writes a new folder ``<root>/<label>.<token>``
+and never touches earlier ones, so a failed load leaves the previous snapshot
+readable. A snapshot counts once Spark's commit marker ``_SUCCESS`` exists; readers
+take the newest complete one. Snapshots may be bucketed by key, so that a load joins
+them without moving their rows.
+
+A snapshot holds the whole table or, after a keyed load, only the rows that the load
+brought. Its folder name then ends in ``+<token of the snapshot it builds on>+<key>...``,
+and reading it leaves out the earlier rows whose key it carries. So a load costs
+what it brings, not what the table holds.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +34,10 @@ from periodmart.session import run_token
 
 _LABEL = re.compile(r"^[0-9A-Za-z_-]+$")
 
+#: So many loads may follow a whole snapshot before the next one is written whole: a read
+#: merges them all.
+MOST_CHANGES = 64
+
 
 def _check_label(value: str) -> str:
     if not _LABEL.match(value):
@@ -37,6 +49,17 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _token(path: str) -> str:
+    """The token in a snapshot's folder name."""
+    return re.split("[-+]", path.rsplit("/", 1)[-1].split(".", 1)[1])[0]
+
+
+def _builds_on(path: str) -> tuple[str | None, tuple[str, ...]]:
+    """The token of the snapshot that one of changes builds on, and its keys; None for a whole one."""
+    _, *rest = path.rsplit("/", 1)[-1].split("+")
+    return (rest[0], tuple(map(unquote, rest[1:]))) if rest else (None, ())
+
+
 def ddl_columns(schema: StructType) -> str:
     return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -208,7 +231,7 @@ class SnapshotTable:
         for status in statuses or []:
             name = status.getPath().getParent().getName()
             if "." in name and not name.startswith(("_", ".")):
-                label, token = name.rsplit(".", 1)
+                label, token = name.split(".", 1)
                 out.append((label, token, f"{self.root}/{name}"))
         out.sort()
         return [(label, path) for label, _, path in out]
@@ -222,7 +245,7 @@ class SnapshotTable:
         Each snapshot is built on the one before. Once an earlier period is loaded again,
         the later ones are outdated until they are rebuilt.
         """
-        newest = {label: path.rsplit(".", 1)[1] for label, path in self.snapshots()}
+        newest = {label: _token(path) for label, path in self.snapshots()}
         current, last = [], ""
         for label in sorted(newest):
             if newest[label] > last:
@@ -235,11 +258,32 @@ class SnapshotTable:
         snaps = [s for s in self.snapshots() if before is None or s[0] < before]
         return snaps[-1][1] if snaps else None
 
+    def parts(self, path: str) -> list[str]:
+        """The snapshots that a snapshot consists of: a whole one, then changes, oldest first."""
+        found, stored = [path], None
+        while (prior := _builds_on(found[-1])[0]) is not None:
+            stored = stored or {_token(other): other for _, other in self.snapshots()}
+            if prior not in stored:
+                raise FileNotFoundError(f"{found[-1]} builds on snapshot {prior}, which is gone")
+            found.append(stored[prior])
+        return found[::-1]
+
     def read_path(self, path: str) -> DataFrame:
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(path)
+        """A snapshot's rows. Of one stored as changes, a row counts unless a later part has its
+        key; rows with a NULL key all count."""
+        parts = self.parts(path)
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        if len(parts) == 1:
+            return reader.parquet(path)
+        schema, keys = self.schema or reader.parquet(path).schema, _builds_on(path)[1]
+        loaded = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), ".", 1)  # the part's label
+        rows = self.spark.read.schema(schema).parquet(*parts).select("*", loaded.alias("__loaded"))
+        changes = self.spark.read.schema(schema).parquet(*parts[1:])
+        names = [f"__key{i}" for i in range(len(keys))]
+        newest = changes.select(*[F.col(_quote(k)).alias(n) for k, n in zip(keys, names)], loaded.alias("__at"))
+        newest = newest.groupBy(*names).agg(F.max("__at").alias("__newest"))
+        replaced = reduce(lambda a, b: a & b, [rows[_quote(k)] == newest[n] for k, n in zip(keys, names)])
+        return rows.join(newest, replaced & (rows["__loaded"] < newest["__newest"]), "left_anti").drop("__loaded")
 
     def read_dealt(self, before: str) -> DataFrame:
         """The newest snapshot before ``before`` with its rows in the partitions of their
@@ -271,6 +315,8 @@ class SnapshotTable:
         paths = dict(self.snapshots())
         if not paths:
             return self.read_or_empty()
+        if any(_builds_on(path)[0] for path in paths.values()):
+            return reduce(DataFrame.unionByName, map(self.read_path, paths.values()))
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*paths.values())
 
@@ -282,15 +328,36 @@ class SnapshotTable:
             raise ValueError(f"no snapshot under {self.root} and no schema to start from")
         return self.spark.createDataFrame([], self.schema)
 
+    def _aligned(self, df: DataFrame) -> DataFrame:
+        if self.schema is None:
+            return df
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+
+    def takes_changes(self, label: str, keys: Sequence[str]) -> bool:
+        """Whether a load by ``keys`` can be stored as changes: there is an earlier snapshot to
+        build on, with few changes since it was whole and those by the same keys. Bucketed
+        tables and those without a declared schema are always written whole."""
+        prior = self.latest(before=label)
+        if prior is None or self.schema is None or self.buckets is not None:
+            return False
+        return _builds_on(prior)[1] in ((), tuple(keys)) and len(self.parts(prior)) <= MOST_CHANGES
+
+    def write_changes(self, df: DataFrame, label: str, keys: Sequence[str]) -> str:
+        """Write a new snapshot in which ``df`` replaces all rows of equal ``keys`` in the newest
+        snapshot before ``label``, and return its path. Only ``df`` is stored."""
+        names = [quote(k, safe="").replace(".", "%2E") for k in keys]
+        name = "+".join([f"{_check_label(label)}.{run_token()}", _token(self.latest(before=label)), *names])
+        self._aligned(df).write.mode("errorifexists").parquet(f"{self.root}/{name}")
+        self._written.add(f"{self.root}/{name}")
+        return f"{self.root}/{name}"
+
     def write(self, df: DataFrame, label: str) -> str:
         """Write ``df`` as a new snapshot and return its path.
 
         The folder is new for every call, so nothing being read is overwritten.
         """
         path = f"{self.root}/{_check_label(label)}.{run_token()}"
-        if self.schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        writer = df.write.mode("errorifexists")
+        writer = self._aligned(df).write.mode("errorifexists")
         if self.buckets is None:
             writer.parquet(path)
         else:
@@ -302,9 +369,10 @@ class SnapshotTable:
 
     def drop_superseded(self) -> list[str]:
         """Delete snapshots whose label has a newer one, if this object wrote them. Returns
-        the paths of those that earlier runs wrote: they are left for the caller to delete."""
-        newest = dict(self.snapshots())
-        superseded = [path for label, path in self.snapshots() if path != newest[label]]
+        the paths of those that earlier runs wrote: they are left for the caller to delete.
+        Snapshots that a label's newest one builds on stay."""
+        needed = {part for path in dict(self.snapshots()).values() for part in self.parts(path)}
+        superseded = [path for _, path in self.snapshots() if path not in needed]
         for path in self._written.intersection(superseded):
             fs, folder = self._fs(path)
             fs.delete(folder, True)
