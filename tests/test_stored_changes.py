@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections import Counter
 
 from periodmart.operators.loads import stamp_delta
-from periodmart.plans.warehouse import replay_keyed
+from periodmart.plans.warehouse import replay_keyed, replay_periods
 from periodmart.sources import storage
 from periodmart.sources.storage import SnapshotTable
 
@@ -29,3 +29,13 @@ def test_a_keyed_load_writes_only_the_rows_it_brings(spark, tmp_path, monkeypatc
         carried = {key for key, _ in days[label]} - {None}
         expected = Counter({row: n for row, n in expected.items() if row[0] not in carried}) + Counter(days[label])
         assert ids(SnapshotTable(spark, table.root).read_path(path)) == expected
+
+
+def test_runs_by_second_store_only_their_own_rows(spark, tmp_path):
+    runs = [("a", 1, "20190302022116"), ("a", 1, "20190302022116"), ("", 2, "20190302022116"), (None, 3, "20190302022116"),
+            ("", 4, "20190302022117"), (None, 5, "20190302022117"), ("A", 6, "20190303000000")]
+    rows = spark.createDataFrame(runs, "buid string, v int, etl_time string")
+    table = SnapshotTable(spark, str(tmp_path), stamp_delta(rows).schema)
+    found = replay_periods(table, rows, sorted({r[2] for r in runs}), ["buid"])
+    assert sorted(r["v"] for r in found.collect()) == [1, 1, 3, 4, 5, 6]
+    assert [spark.read.parquet(path).count() for _, path in table.snapshots()] == [4, 2, 1]
