@@ -39,3 +39,18 @@ def test_runs_by_second_store_only_their_own_rows(spark, tmp_path):
     found = replay_periods(table, rows, sorted({r[2] for r in runs}), ["buid"])
     assert sorted(r["v"] for r in found.collect()) == [1, 1, 3, 4, 5, 6]
     assert [spark.read.parquet(path).count() for _, path in table.snapshots()] == [4, 2, 1]
+
+
+def test_a_reload_stores_only_the_rows_of_its_periods(spark, tmp_path):
+    def deliveries(price):
+        rows = [(1, price, "20190301"), (2, 5, "20190301"), (3, price, "20190302"), (2, 6, "20190303")]
+        return spark.createDataFrame(rows, "id long, v int, etl_time string")
+
+    table = SnapshotTable(spark, str(tmp_path), stamp_delta(deliveries(0)).schema)
+    replay_keyed(table, deliveries(1), "20190301", "20190303")
+    found = replay_keyed(table, deliveries(30), "20190302", "20190303", reload=True)
+    assert ids(found) == Counter([(1, 1), (3, 30), (2, 6)])
+    assert [spark.read.parquet(path).count() for _, path in table.snapshots()] == [2, 1, 1, 1, 1]
+    table.drop_superseded()
+    assert table.labels() == ["20190301", "20190302", "20190303"] and len(table.snapshots()) == 3
+    assert ids(table.read()) == Counter([(1, 1), (3, 30), (2, 6)])
