@@ -6,7 +6,8 @@ from __future__ import annotations
 from collections import Counter
 
 from periodmart.operators.loads import stamp_delta
-from periodmart.plans.warehouse import replay_keyed, replay_periods
+from periodmart.plans.warehouse import Warehouse, load_delivery, replay_keyed, replay_periods
+from periodmart.session import new_work_dir
 from periodmart.sources import storage
 from periodmart.sources.storage import SnapshotTable
 
@@ -54,3 +55,15 @@ def test_a_reload_stores_only_the_rows_of_its_periods(spark, tmp_path):
     table.drop_superseded()
     assert table.labels() == ["20190301", "20190302", "20190303"] and len(table.snapshots()) == 3
     assert ids(table.read()) == Counter([(1, 1), (3, 30), (2, 6)])
+
+
+def test_a_delivery_with_new_fields_leaves_stored_snapshots_as_they_are(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "test_new_fields"))
+    first = spark.createDataFrame([(1, "a", "20190301"), (2, "b", "20190301")], "id long, v string, etl_time string")
+    later = spark.createDataFrame([("20190302", 7, 2)], "etl_time string, w int, id long")
+    raw, keyed = wh.period_table("ods", first.schema), wh.snapshot_table("dwd", "t")
+    load_delivery(raw, keyed, first, "20190301")
+    load_delivery(raw, keyed, later, "20190302")
+    stored = [spark.read.parquet(path).count() for _, path in keyed.snapshots()]
+    states = [sorted((r["id"], r["v"], r["w"]) for r in keyed.read_path(path).collect()) for _, path in keyed.snapshots()]
+    assert stored == [2, 1] and states == [[(1, "a", None), (2, "b", None)], [(1, "a", None), (2, None, 7)]]
