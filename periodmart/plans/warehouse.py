@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import insort
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,7 +58,7 @@ Match = Sequence[str] | Callable[[DataFrame, DataFrame], Column]
 
 
 def keyed_load(table: SnapshotTable, delta: DataFrame, period: str, keys: Match = ("id",),
-               rebuilding: bool = False) -> str:
+               rebuilding: bool = False, stored: Sequence[tuple[str, str]] | None = None) -> str:
     """Fold one period's delta into a keyed detail table.
 
     Builds on the newest snapshot of an earlier period (so a rerun of the same period
@@ -71,13 +72,15 @@ def keyed_load(table: SnapshotTable, delta: DataFrame, period: str, keys: Match
     do not match.
 
     Fails if later periods are loaded: readers take the newest label, so the reload
-    would stay unseen. ``replay_keyed`` with ``reload`` rebuilds those periods too.
+    would stay unseen. ``replay_keyed`` with ``reload`` rebuilds those periods too. ``stored`` is what
+    ``table.snapshots()`` returned, if the caller has it.
     """
-    later = [label for label in table.current_labels() if label > period]
+    stored = table.snapshots() if stored is None else stored
+    later = [label for label in table.current_labels(stored) if label > period]
     if later and not rebuilding:
         raise ValueError(f"period {period} precedes loaded periods {', '.join(later)}; reload them all in order")
-    if not callable(keys) and table.takes_changes(period, keys):
-        return table.write_changes(stamp_delta(delta), period, keys)
+    if not callable(keys) and table.takes_changes(period, keys, stored):
+        return table.write_changes(stamp_delta(delta), period, keys, stored)
     return table.write(folded(table, delta, period, keys), period)
 
 
@@ -120,13 +123,15 @@ def replay_periods(table: SnapshotTable, ods: DataFrame, labels: Sequence[str],
     ``reload``, rebuilds them. Until then readers see the newest period as it was.
     """
     labels = sorted(labels)
-    loaded = table.labels()
+    stored = table.snapshots()  # listed once, not for each of what may be thousands of loads
+    loaded = sorted({label for label, _ in stored})
     if reload and labels and any(label > labels[-1] for label in loaded):
         raise ValueError(f"a reload must reach the newest loaded period {loaded[-1]}")
-    done = set() if reload else set(table.current_labels())
+    done = set() if reload else set(table.current_labels(stored))
     for label in labels:
         if label not in done:
-            keyed_load(table, ods.where(F.col(period_col) == label), label, keys, reload)
+            path = keyed_load(table, ods.where(F.col(period_col) == label), label, keys, reload, stored)
+            insort(stored, (label, path))
     return table.read_or_empty()
 
 

@@ -34,8 +34,9 @@ from periodmart.session import run_token
 
 _LABEL = re.compile(r"^[0-9A-Za-z_-]+$")
 
-#: So many loads may follow a whole snapshot before the next one is written whole: a read
-#: merges them all.
+#: So many loads may follow a whole snapshot, or twice as many as it holds if that is more, before
+#: the next one is written whole: a read merges them all. As the whole ones grow rarer, writing
+#: them costs no more than a share of all that was loaded.
 MOST_CHANGES = 64
 
 
@@ -239,13 +240,14 @@ class SnapshotTable:
     def labels(self) -> list[str]:
         return sorted({label for label, _ in self.snapshots()})
 
-    def current_labels(self) -> list[str]:
+    def current_labels(self, stored: Sequence[tuple[str, str]] | None = None) -> list[str]:
         """Labels whose snapshot is newer than those of all earlier labels.
 
         Each snapshot is built on the one before. Once an earlier period is loaded again,
-        the later ones are outdated until they are rebuilt.
+        the later ones are outdated until they are rebuilt. ``stored`` is what :meth:`snapshots`
+        returned, if the caller has it.
         """
-        newest = {label: _token(path) for label, path in self.snapshots()}
+        newest = {label: _token(path) for label, path in (self.snapshots() if stored is None else stored)}
         current, last = [], ""
         for label in sorted(newest):
             if newest[label] > last:
@@ -253,19 +255,19 @@ class SnapshotTable:
             last = max(last, newest[label])
         return current
 
-    def latest(self, before: str | None = None) -> str | None:
+    def latest(self, before: str | None = None, stored: Sequence[tuple[str, str]] | None = None) -> str | None:
         """Path of the newest complete snapshot, optionally with a label < ``before``."""
-        snaps = [s for s in self.snapshots() if before is None or s[0] < before]
+        snaps = [s for s in (self.snapshots() if stored is None else stored) if before is None or s[0] < before]
         return snaps[-1][1] if snaps else None
 
-    def parts(self, path: str) -> list[str]:
+    def parts(self, path: str, stored: Sequence[tuple[str, str]] | None = None) -> list[str]:
         """The snapshots that a snapshot consists of: a whole one, then changes, oldest first."""
-        found, stored = [path], None
+        found, by_token = [path], None
         while (prior := _builds_on(found[-1])[0]) is not None:
-            stored = stored or {_token(other): other for _, other in self.snapshots()}
-            if prior not in stored:
+            by_token = by_token or {_token(other): other for _, other in (self.snapshots() if stored is None else stored)}
+            if prior not in by_token:
                 raise FileNotFoundError(f"{found[-1]} builds on snapshot {prior}, which is gone")
-            found.append(stored[prior])
+            found.append(by_token[prior])
         return found[::-1]
 
     def read_path(self, path: str) -> DataFrame:
@@ -333,20 +335,24 @@ class SnapshotTable:
             return df
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-    def takes_changes(self, label: str, keys: Sequence[str]) -> bool:
+    def takes_changes(self, label: str, keys: Sequence[str], stored: Sequence[tuple[str, str]] | None = None) -> bool:
         """Whether a load by ``keys`` can be stored as changes: there is an earlier snapshot to
-        build on, with few changes since it was whole and those by the same keys. Bucketed
-        tables and those without a declared schema are always written whole."""
-        prior = self.latest(before=label)
+        build on, with few changes since it was whole (see ``MOST_CHANGES``) and those by the same
+        keys. Bucketed tables and those without a declared schema are always written whole."""
+        stored = self.snapshots() if stored is None else stored
+        prior = self.latest(label, stored)
         if prior is None or self.schema is None or self.buckets is not None:
             return False
-        return _builds_on(prior)[1] in ((), tuple(keys)) and len(self.parts(prior)) <= MOST_CHANGES
+        whole, *changes = self.parts(prior, stored)
+        held = len({other for other, _ in stored if other <= whole.rsplit("/", 1)[-1].split(".", 1)[0]})
+        return _builds_on(prior)[1] in ((), tuple(keys)) and len(changes) < max(MOST_CHANGES, 2 * held)
 
-    def write_changes(self, df: DataFrame, label: str, keys: Sequence[str]) -> str:
+    def write_changes(self, df: DataFrame, label: str, keys: Sequence[str],
+                      stored: Sequence[tuple[str, str]] | None = None) -> str:
         """Write a new snapshot in which ``df`` replaces all rows of equal ``keys`` in the newest
         snapshot before ``label``, and return its path. Only ``df`` is stored."""
         names = [quote(k, safe="").replace(".", "%2E") for k in keys]
-        name = "+".join([f"{_check_label(label)}.{run_token()}", _token(self.latest(before=label)), *names])
+        name = "+".join([f"{_check_label(label)}.{run_token()}", _token(self.latest(label, stored)), *names])
         self._aligned(df).write.mode("errorifexists").parquet(f"{self.root}/{name}")
         self._written.add(f"{self.root}/{name}")
         return f"{self.root}/{name}"

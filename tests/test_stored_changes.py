@@ -32,6 +32,16 @@ def test_a_keyed_load_writes_only_the_rows_it_brings(spark, tmp_path, monkeypatc
         assert ids(SnapshotTable(spark, table.root).read_path(path)) == expected
 
 
+def test_the_whole_table_is_written_ever_more_rarely(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MOST_CHANGES", 1)
+    labels = [f"201903{d:02}" for d in range(1, 14)]
+    rows = spark.createDataFrame([(i, "a", label) for i, label in enumerate(labels)], "id long, v string, etl_time string")
+    table = SnapshotTable(spark, str(tmp_path), stamp_delta(rows).schema)
+    found = replay_periods(table, rows, labels)
+    assert [spark.read.parquet(path).count() for _, path in table.snapshots()] == [1, 1, 1, 4] + [1] * 8 + [13]
+    assert ids(found) == Counter((i, "a") for i in range(13))
+
+
 def test_runs_by_second_store_only_their_own_rows(spark, tmp_path):
     runs = [("a", 1, "20190302022116"), ("a", 1, "20190302022116"), ("", 2, "20190302022116"), (None, 3, "20190302022116"),
             ("", 4, "20190302022117"), (None, 5, "20190302022117"), ("A", 6, "20190303000000")]
