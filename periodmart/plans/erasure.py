@@ -4,12 +4,14 @@ in every kept copy of the order table."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodmart.functions.scalars import ne_value
-from periodmart.plans.warehouse import Warehouse, backfill_periods, bootstrap_keyed
+from periodmart.operators.relational import latest_delivery
+from periodmart.plans.warehouse import Warehouse, backfill_periods, bootstrap_keyed, keyed_load
 from periodmart.session import new_work_dir, read_table
 from periodmart.sources.schemas import BIZ_ORDER, BIZ_ORDER_DWD
 from periodmart.sources.storage import PeriodTable, SnapshotTable
@@ -52,12 +54,11 @@ def erase_contacts(raw: PeriodTable, copies: Sequence[SnapshotTable], requests:
     open_periods = mark_requested(orders, requests, ids).where(F.col("__erase") & held).select(raw.period_col).distinct()
     periods = [r[0] for r in open_periods.collect()]
     if periods:
-        raw.overwrite_periods(erased(orders.where(F.col(raw.period_col).isin(periods)), requests, ids))
+        raw.overwrite_periods(erased(orders.where(F.col(raw.period_col).isin(periods)), requests, ids), grouped=True)
     ids = raw.read().join(requests, "buid", "left_semi").select("id").distinct()
     left = []
     for copy in copies:
-        for label, path in sorted(dict(copy.snapshots()).items()):
-            copy.write(erased(copy.read_path(path), requests, ids), label)
+        copy.rewrite(lambda rows: erased(rows, requests, ids))
         left += copy.drop_superseded()
     return left
 
@@ -68,8 +69,12 @@ def contact_data_erasure_job(spark: SparkSession, data_dir: str, kept: Sequence[
     wh = Warehouse(spark, new_work_dir(spark, "contact_erasure"))
     raw, copies = wh.period_table("ods_biz_order", BIZ_ORDER), wh.snapshot_table("dwd", "biz_order", BIZ_ORDER_DWD)
     backfill_periods(raw, read_table(spark, data_dir, "biz_order"), stamp=False)
-    for label in kept:
+    kept = sorted(kept)
+    for label in kept[:1]:
         bootstrap_keyed(copies, raw.read(), label)
+    for before, label in pairwise(kept):  # later copies are stored as what was delivered since
+        since = raw.read().where((F.col("etl_time") > before) & (F.col("etl_time") <= label))
+        keyed_load(copies, latest_delivery(since), label)
     erase_contacts(raw, [copies], read_table(spark, data_dir, "biz_order_his"))
     return raw.read()
 

@@ -21,7 +21,7 @@ what it brings, not what the table holds.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import quote, unquote
@@ -146,13 +146,15 @@ class PeriodTable:
         if described is None or "partitionoverwritemode=dynamic" not in described["data_type"].lower():
             self.spark.sql(f"ALTER TABLE {self.qualified} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
 
-    def overwrite_periods(self, df: DataFrame, empty_periods: list[str] = ()) -> None:
+    def overwrite_periods(self, df: DataFrame, empty_periods: list[str] = (), grouped: bool = False) -> None:
         """Replace every partition that ``df`` has rows for, in one job.
 
         Dynamic partition overwrite only touches partitions present in the data,
-        so periods known to have no rows are emptied explicitly.
+        so periods known to have no rows are emptied explicitly. Rows that mostly lie together
+        by period, such as this table's own, need not move first: say so with ``grouped``.
         """
-        data = self._rebalanced(self._aligned(df, with_period=True))
+        data = self._aligned(df, with_period=True)
+        data = data if grouped else self._rebalanced(data)
         self._overwrite_only_present()
         data.sparkSession.sql(f"INSERT OVERWRITE TABLE {self.qualified} SELECT * FROM {{data}}", data=data)
         for period in empty_periods:
@@ -357,6 +359,20 @@ class SnapshotTable:
         self._written.add(f"{self.root}/{name}")
         return f"{self.root}/{name}"
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Write a new snapshot of every label, oldest first, with its rows put through ``change``,
+        which must keep their number and keys. One stored as changes to the label before it
+        stays so: only its own rows are read and written."""
+        before = None
+        for label, path in sorted(dict(self.snapshots()).items()):
+            prior, keys = _builds_on(path)
+            if prior is not None and before is not None and prior == _token(before):
+                reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+                self.write_changes(change(reader.parquet(path)), label, keys)
+            else:
+                self.write(change(self.read_path(path)), label)
+            before = path
+
     def write(self, df: DataFrame, label: str) -> str:
         """Write ``df`` as a new snapshot and return its path.
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from periodmart.operators.loads import stamp_delta
-from periodmart.plans.warehouse import Warehouse, load_delivery, replay_keyed, replay_periods
+from periodmart.plans.warehouse import Warehouse, keyed_load, load_delivery, replay_keyed, replay_periods
 from periodmart.session import new_work_dir
 from periodmart.sources import storage
 from periodmart.sources.storage import SnapshotTable
@@ -67,6 +69,23 @@ def test_a_reload_stores_only_the_rows_of_its_periods(spark, tmp_path):
     assert ids(table.read()) == Counter([(1, 1), (3, 30), (2, 6)])
 
 
+def test_rewritten_copies_store_no_more_than_before(spark, tmp_path):
+    days = [(1, "a", "20190301"), (2, "b", "20190301"), (None, "c", "20190301"), (1, "d", "20190302"), (3, "e", "20190303")]
+    rows = spark.createDataFrame(days, "id long, v string, etl_time string")
+    table = SnapshotTable(spark, str(tmp_path), stamp_delta(rows).schema)
+    replay_keyed(table, rows, "20190301", "20190303")
+    for _ in range(2):  # again, which changes nothing
+        table.rewrite(lambda some: some.withColumn("v", F.when(~some["v"].isin("a", "e"), some["v"])))
+        assert table.drop_superseded() == []
+        assert [spark.read.parquet(path).count() for _, path in table.snapshots()] == [3, 1, 1]
+        assert [ids(table.read_path(path)) for _, path in table.snapshots()] == [
+            Counter([(1, None), (2, "b"), (None, "c")]), Counter([(1, "d"), (2, "b"), (None, "c")]),
+            Counter([(1, "d"), (2, "b"), (None, "c"), (3, None)])]
+    keyed_load(table, rows.where("id = 2"), "20190302", rebuilding=True)  # the last copy no longer builds on it
+    table.rewrite(lambda some: some)
+    assert [spark.read.parquet(path).count() for _, path in table.snapshots()][-1] == 4
+
+
 def test_a_delivery_with_new_fields_leaves_stored_snapshots_as_they_are(spark):
     wh = Warehouse(spark, new_work_dir(spark, "test_new_fields"))
     first = spark.createDataFrame([(1, "a", "20190301"), (2, "b", "20190301")], "id long, v string, etl_time string")
