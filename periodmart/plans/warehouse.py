@@ -76,14 +76,20 @@ def keyed_load(table: SnapshotTable, delta: DataFrame, period: str, keys: Match
     ``table.snapshots()`` returned, if the caller has it.
     """
     stored = table.snapshots() if stored is None else stored
-    later = [label for label in table.current_labels(stored) if label > period]
-    if later and not rebuilding:
-        raise ValueError(f"period {period} precedes loaded periods {', '.join(later)}; reload them all in order")
+    if not rebuilding:
+        fail_on_later(table, period, stored)
     if not callable(keys) and table.takes_changes(period, keys, stored):
         return table.write_changes(stamp_delta(delta), period, keys, stored)
     return table.write(folded(table, delta, period, keys), period)
 
 
+def fail_on_later(table: SnapshotTable, period: str, stored: Sequence[tuple[str, str]]) -> None:
+    """Fail if periods after ``period`` are loaded."""
+    later = [label for label in table.current_labels(stored) if label > period]
+    if later:
+        raise ValueError(f"period {period} precedes loaded periods {', '.join(later)}; reload them all in order")
+
+
 def folded(table: SnapshotTable, delta: DataFrame, period: str, keys: Match = ("id",)) -> DataFrame:
     """The keyed table of earlier periods with one period's delta folded in.
 
@@ -121,6 +127,9 @@ def replay_periods(table: SnapshotTable, ods: DataFrame, labels: Sequence[str],
     the first; the last must then reach the newest loaded period. If a reload stops
     halfway, later snapshots count as outdated: the next replay, with or without
     ``reload``, rebuilds them. Until then readers see the newest period as it was.
+
+    Periods stored as changes need no earlier rows, so one job writes all that follow each
+    other, with as many tasks as their rows allow. If it fails, none of them is loaded.
     """
     labels = sorted(labels)
     stored = table.snapshots()  # listed once, not for each of what may be thousands of loads
@@ -128,10 +137,22 @@ def replay_periods(table: SnapshotTable, ods: DataFrame, labels: Sequence[str],
     if reload and labels and any(label > labels[-1] for label in loaded):
         raise ValueError(f"a reload must reach the newest loaded period {loaded[-1]}")
     done = set() if reload else set(table.current_labels(stored))
+    changes: dict[str, str] = {}  # the paths of periods to be written together
     for label in labels:
-        if label not in done:
+        if label in done:
+            continue
+        if not callable(keys) and table.takes_changes(label, keys, stored):
+            if not reload:
+                fail_on_later(table, label, stored)
+            path = changes[label] = table.changes_path(label, keys, stored)
+        else:
+            if changes:
+                table.write_each(stamp_delta(ods), changes, period_col)
+                changes = {}
             path = keyed_load(table, ods.where(F.col(period_col) == label), label, keys, reload, stored)
-            insort(stored, (label, path))
+        insort(stored, (label, path))
+    if changes:
+        table.write_each(stamp_delta(ods), changes, period_col)
     return table.read_or_empty()
 
 

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -332,32 +332,63 @@ class SnapshotTable:
             raise ValueError(f"no snapshot under {self.root} and no schema to start from")
         return self.spark.createDataFrame([], self.schema)
 
-    def _aligned(self, df: DataFrame) -> DataFrame:
+    def _aligned(self, df: DataFrame, *more: Column) -> DataFrame:
         if self.schema is None:
-            return df
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+            return df.select("*", *more)
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields], *more)
 
     def takes_changes(self, label: str, keys: Sequence[str], stored: Sequence[tuple[str, str]] | None = None) -> bool:
-        """Whether a load by ``keys`` can be stored as changes: there is an earlier snapshot to
-        build on, with few changes since it was whole (see ``MOST_CHANGES``) and those by the same
-        keys. Bucketed tables and those without a declared schema are always written whole."""
+        """Whether a load by ``keys`` can be stored as changes: the earlier snapshot that it builds
+        on has few changes since it was whole (see ``MOST_CHANGES``) and those by the same keys, or
+        there is none, so that the load brings the whole table. Bucketed tables and those without a
+        declared schema are always written whole."""
+        if self.schema is None or self.buckets is not None:
+            return False
         stored = self.snapshots() if stored is None else stored
         prior = self.latest(label, stored)
-        if prior is None or self.schema is None or self.buckets is not None:
-            return False
+        if prior is None:
+            return True
         whole, *changes = self.parts(prior, stored)
         held = len({other for other, _ in stored if other <= whole.rsplit("/", 1)[-1].split(".", 1)[0]})
         return _builds_on(prior)[1] in ((), tuple(keys)) and len(changes) < max(MOST_CHANGES, 2 * held)
 
+    def changes_path(self, label: str, keys: Sequence[str], stored: Sequence[tuple[str, str]] | None = None) -> str:
+        """A new path for changes by ``keys`` to the newest snapshot before ``label``."""
+        prior, path = self.latest(label, stored), f"{self.root}/{_check_label(label)}.{run_token()}"
+        return path if prior is None else "+".join([path, _token(prior), *[quote(k, safe="").replace(".", "%2E") for k in keys]])
+
     def write_changes(self, df: DataFrame, label: str, keys: Sequence[str],
                       stored: Sequence[tuple[str, str]] | None = None) -> str:
         """Write a new snapshot in which ``df`` replaces all rows of equal ``keys`` in the newest
         snapshot before ``label``, and return its path. Only ``df`` is stored."""
-        names = [quote(k, safe="").replace(".", "%2E") for k in keys]
-        name = "+".join([f"{_check_label(label)}.{run_token()}", _token(self.latest(label, stored)), *names])
-        self._aligned(df).write.mode("errorifexists").parquet(f"{self.root}/{name}")
-        self._written.add(f"{self.root}/{name}")
-        return f"{self.root}/{name}"
+        path = self.changes_path(label, keys, stored)
+        self._aligned(df).write.mode("errorifexists").parquet(path)
+        self._written.add(path)
+        return path
+
+    def write_each(self, df: DataFrame, paths: dict[str, str], label_col: str) -> None:
+        """Write the changes of many labels in one job: to the path of each label go the rows that
+        have it in ``label_col``. Get the paths from :meth:`changes_path`.
+
+        The rows are first written where no reader looks. Then the snapshots appear one by one,
+        oldest first, so that none is ever seen before the one it builds on.
+        """
+        staged, label = f"{self.root}/_{run_token()}", F.col(label_col).cast("string")
+        fs, folder = self._fs(staged)
+        try:
+            rows = self._aligned(df.where(label.isin(*paths)), label.alias("__label"))
+            rows.write.partitionBy("__label").parquet(staged)
+            for name, path in sorted(paths.items()):
+                written, target = (self._fs(p)[1] for p in (f"{staged}/__label={name}", path))
+                if not fs.exists(written):  # no rows
+                    self._aligned(df.limit(0)).write.parquet(path)
+                elif fs.rename(written, target):
+                    fs.create(self._fs(f"{path}/_SUCCESS")[1]).close()
+                else:
+                    raise OSError(f"cannot move {written} to {target}")
+                self._written.add(path)
+        finally:
+            fs.delete(folder, True)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Write a new snapshot of every label, oldest first, with its rows put through ``change``,

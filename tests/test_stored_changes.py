@@ -3,8 +3,10 @@ reads as the whole table. All rows are made up for the tests."""
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from periodmart.operators.loads import stamp_delta
@@ -96,3 +98,31 @@ def test_a_delivery_with_new_fields_leaves_stored_snapshots_as_they_are(spark):
     stored = [spark.read.parquet(path).count() for _, path in keyed.snapshots()]
     states = [sorted((r["id"], r["v"], r["w"]) for r in keyed.read_path(path).collect()) for _, path in keyed.snapshots()]
     assert stored == [2, 1] and states == [[(1, "a", None), (2, "b", None)], [(1, "a", None), (2, None, 7)]]
+
+
+def test_periods_stored_as_changes_are_written_in_one_job(spark, tmp_path):
+    def jobs(days):
+        labels = [f"201903{d:02}" for d in range(1, days + 1)]
+        rows = spark.createDataFrame([(i % 5, label, label) for i, label in enumerate(labels)], "id long, v string, etl_time string")
+        table = SnapshotTable(spark, str(tmp_path / str(days)), stamp_delta(rows).schema)
+        spark.sparkContext.setJobGroup(f"{days} days", "")
+        found = replay_periods(table, rows, labels)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert table.current_labels() == labels and ids(found) == Counter((i % 5, labels[i]) for i in range(max(0, days - 5), days))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{days} days"))
+
+    assert jobs(4) == jobs(25)
+
+
+def test_periods_that_fail_together_leave_the_table_as_it_was(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a", "20190301"), (1, "b", "20190302"), (2, "c", "20190304")], "id long, v string, etl_time string")
+    table = SnapshotTable(spark, str(tmp_path), stamp_delta(rows).schema)
+    replay_keyed(table, rows, "20190301", "20190301")
+    stored = os.listdir(tmp_path)
+    broken = rows.withColumn("v", F.when(F.col("id") == 2, F.raise_error(F.lit("made up for the test"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="made up for the test"):
+        replay_keyed(table, broken, "20190301", "20190304")
+    assert os.listdir(tmp_path) == stored and ids(table.read()) == Counter([(1, "a")])
+    replay_keyed(table, rows, "20190301", "20190304")
+    states = [ids(SnapshotTable(spark, table.root).read_path(path)) for _, path in table.snapshots()]  # nothing came on the third day
+    assert states == [Counter([(1, "a")]), Counter([(1, "b")]), Counter([(1, "b")]), Counter([(1, "b"), (2, "c")])]
