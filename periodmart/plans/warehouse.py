@@ -156,19 +156,31 @@ def replay_periods(table: SnapshotTable, ods: DataFrame, labels: Sequence[str],
     return table.read_or_empty()
 
 
-def load_delivery(raw: PeriodTable, keyed: SnapshotTable, delivery: DataFrame, period: str,
+def load_delivery(raw: PeriodTable, keyed: SnapshotTable, delivery: DataFrame, period: str | Sequence[str],
                   keys: Match = ("id",)) -> str:
     """Load one delivery, whose fields may differ from earlier ones, into the raw and the
     keyed table.
 
+    Deliveries that wait to be loaded and have the same fields may come together, with a list
+    of their periods. Each gets its own partition and its own snapshot, in order, as if it had
+    come alone. Returns the path of the last snapshot.
+
     Fields bind by name, so their order never matters. Both tables gain the fields that are
     new; those that the delivery lacks are NULL in its rows. Earlier partitions and snapshots
     are not rewritten: they read as NULL in fields added since.
     """
     raw.add_columns(delivery.schema)
-    raw.overwrite_period(bind_fields(delivery, raw.schema), period)
+    rows = bind_fields(delivery, raw.schema)
+    if isinstance(period, str):
+        raw.overwrite_period(rows, period)
+    else:
+        raw.replace_periods(rows, period)
     keyed.schema = detail_schema(StructType([raw.schema[c] for c in raw.columns]))
-    return keyed_load(keyed, raw.scan_period(period), period, keys)
+    if isinstance(period, str):
+        return keyed_load(keyed, raw.scan_period(period), period, keys)
+    fail_on_later(keyed, min(period), [(label, path) for label, path in keyed.snapshots() if label not in period])
+    replay_periods(keyed, raw.read(), period, keys, raw.period_col, reload=True)
+    return keyed.latest()
 
 
 def append_period(table: PeriodTable, delta: DataFrame, period: str) -> None:

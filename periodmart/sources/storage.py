@@ -160,6 +160,14 @@ class PeriodTable:
         for period in empty_periods:
             self.overwrite_period(data.limit(0), period)
 
+    def replace_periods(self, df: DataFrame, periods: Sequence[str]) -> None:
+        """Replace the partitions of ``periods``, and no others, with their rows in ``df``. Those
+        without rows are emptied. Rows do not move first, as when each period is written alone."""
+        data = df.where(F.col(self.period_col).isin(*periods))
+        held = set(periods).intersection(self.periods())
+        filled = {r[0] for r in data.select(self.period_col).distinct().collect()} if held else set()
+        self.overwrite_periods(data, sorted(held - filled), grouped=True)
+
     def append(self, df: DataFrame) -> None:
         """Append rows to their partitions (a true append, duplicates kept)."""
         data = self._rebalanced(self._aligned(df, with_period=True))

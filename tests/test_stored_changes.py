@@ -126,3 +126,31 @@ def test_periods_that_fail_together_leave_the_table_as_it_was(spark, tmp_path):
     replay_keyed(table, rows, "20190301", "20190304")
     states = [ids(SnapshotTable(spark, table.root).read_path(path)) for _, path in table.snapshots()]  # nothing came on the third day
     assert states == [Counter([(1, "a")]), Counter([(1, "b")]), Counter([(1, "b")]), Counter([(1, "b"), (2, "c")])]
+
+
+def test_waiting_deliveries_load_together_as_if_each_came_alone(spark):
+    def delivery(*rows):
+        return spark.createDataFrame(rows, "v string, etl_time string, id long")
+
+    days = ["20190301", "20190302", "20190303"]
+    first = delivery(("a", days[0], 1), ("a", days[0], 1), ("b", days[1], 1), ("c", days[2], 2), ("not asked for", "20190304", 3))
+    again = delivery(("d", days[0], 1), ("e", days[2], None))  # and nothing for the second day
+    found = []
+    for together in (True, False):
+        wh = Warehouse(spark, new_work_dir(spark, "test_waiting"))
+        raw, keyed = wh.period_table("ods", first.schema), wh.snapshot_table("dwd", "t")
+        load_delivery(raw, keyed, first.where("false"), "20190228")
+        for rows in (first, again):
+            if together:
+                assert load_delivery(raw, keyed, rows, days) == keyed.latest()
+            else:
+                raw.drop_periods(days)
+                keyed = wh.snapshot_table("dwd", f"t{len(found)}{rows is again}")
+                for day in days:
+                    load_delivery(raw, keyed, rows.where(F.col("etl_time") == day), day)
+            states = {label: ids(keyed.read_path(path)) for label, path in keyed.snapshots() if label in days}
+            found.append((ids(raw.read()), states))
+    assert found[:2] == found[2:]
+    assert found[1] == (Counter([(1, "d"), (None, "e")]), {**dict.fromkeys(days[:2], Counter([(1, "d")])), days[2]: Counter([(1, "d"), (None, "e")])})
+    with pytest.raises(ValueError, match=days[2]):
+        load_delivery(raw, keyed, first, days[:2])
